@@ -1,0 +1,29 @@
+"""Joins against per-file or per-source lookup tables of checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A lookup side is broadcast only when its row count is at most this many
+# rows; past it the join falls back to a shuffle join, where adaptive
+# execution splits skewed partitions (a huge workbook or a hot source).
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def join_lookup(
+    big: DataFrame,
+    small: DataFrame,
+    on,
+    how: str = "inner",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only after counting it.
+
+    The count is one cheap job over the lookup side (a per-file or per-source
+    table); it proves the broadcast bound instead of assuming it.
+    """
+    n = small.count()
+    if n <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
