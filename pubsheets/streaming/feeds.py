@@ -309,11 +309,11 @@ def _clean_writer(stage_root: str, out_root: str, specs):
         everything = spark.read.parquet(*staged)
         now = spark.read.parquet(stage)
         bindings = sheets.header_bindings(everything, specs)
-        new_headers = sheets.header_rows(now, specs).select("path").distinct()
+        new_headers = sheets.header_rows(now, specs).select("path", "sheet").distinct()
         emit = now
         if earlier:
             old = spark.read.parquet(*earlier)
-            emit = now.unionByName(join_lookup(old, new_headers, "path", "left_semi"))
+            emit = now.unionByName(join_lookup(old, new_headers, ["path", "sheet"], "left_semi"))
         cleaned = sheets.cleaned_rows(emit, specs, bindings)
         cleaned.select("dataset", "path", "row_index", "values").write.mode("overwrite").parquet(
             storage.numbered(os.path.join(out_root, "_keys"), "batch", batch_id)
