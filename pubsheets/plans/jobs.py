@@ -61,7 +61,8 @@ def run_ingest(spark: SparkSession, files: DataFrame, table_dir: str, specs=PRES
     a stop adds only what is missing and every file's rows appear once.
     """
     done = storage.committed(spark, table_dir, "batch")
-    todo = files.select("path", "content")
+    keep = [c for c in ("path", "content", "length") if c in files.columns]
+    todo = files.select(*keep)
     if done:
         have = spark.read.parquet(*[p for _, p in done]).select("path").distinct()
         todo = join_lookup(todo, have, "path", "left_anti")

@@ -1,10 +1,14 @@
 """Workbook files -> ``sheet_rows``, decoded in parallel by file.
 
-A workbook cannot be split, so parallelism comes from many files: each task
-decodes the files of its partition with ``mapInArrow`` (Arrow batches in and
-out, bounded by ``spark.sql.execution.arrow.maxBytesPerBatch`` on input and
-``OUTPUT_BATCH_ROWS`` on output). Only ``path`` and ``content`` cross into
-Python; everything after decoding runs in the JVM again.
+A workbook cannot be split, so parallelism comes from many files: the files
+are hash-distributed by path into a number of tasks sized from their
+compressed bytes (``decode_partitions``), and each task decodes the files of
+its partition with ``mapInArrow`` (Arrow batches in and out, bounded by
+``spark.sql.execution.arrow.maxBytesPerBatch`` on input and
+``OUTPUT_BATCH_ROWS`` on output). A table of workbook files is usually stored
+in few, large Parquet row groups, so without this step a few tasks would
+decode everything. Only ``path`` and ``content`` cross into Python;
+everything after decoding runs in the JVM again.
 
 A file is decoded completely before any of its rows are emitted, so a file
 that fails part-way contributes only its ``corrupt_file`` marker.
@@ -46,6 +50,11 @@ _ARROW_SCHEMA = pa.schema(
     ]
 )
 OUTPUT_BATCH_ROWS = 8192
+# Compressed workbook bytes per decoding task: about a minute of work for one
+# core, so a lost task is cheap to redo and large files do not pile up.
+TARGET_TASK_BYTES = 32 * 1024 * 1024
+# Tasks per core for a small input, so that uneven files still balance.
+TASKS_PER_CORE = 4
 
 
 def _decoder(expected: dict[str, list[str]], max_uncompressed: int):
@@ -77,19 +86,43 @@ def _decoder(expected: dict[str, list[str]], max_uncompressed: int):
     return run
 
 
+def decode_partitions(files: DataFrame) -> int:
+    """How many decoding tasks to use for ``files``.
+
+    One small job reads only the ``length`` column (or just counts files when
+    there is none) and gives one task per ``TARGET_TASK_BYTES`` of compressed
+    bytes, at least ``TASKS_PER_CORE`` per core and never more than one task
+    per file.
+    """
+    if "length" in files.columns:
+        row = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).first()
+        n_files, n_bytes = row["n"], row["b"] or 0
+        by_size = -(-n_bytes // TARGET_TASK_BYTES)
+    else:
+        n_files = files.count()
+        by_size = 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(n_files, max(by_size, cores * TASKS_PER_CORE)))
+
+
 def decode_workbooks(
     files: DataFrame,
     specs=PRESETS,
     max_uncompressed: int = MAX_UNCOMPRESSED,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Decode a DataFrame of (path, content) workbook files into sheet rows.
 
     Files named like a spec's workbook get a ``missing_sheet`` marker for each
-    spec sheet they lack.
+    spec sheet they lack. ``partitions`` fixes the number of decoding tasks;
+    by default it is sized from the files (``decode_partitions``).
     """
     ship_package(files.sparkSession)
     expected = expected_sheets(specs)
-    narrow = files.select("path", "content")
+    n = partitions or decode_partitions(files)
+    # An explicit count keeps adaptive execution from merging these partitions
+    # back together: the shuffle is small in bytes but carries heavy work.
+    narrow = files.select("path", "content").repartition(n, F.xxhash64("path"))
     return narrow.mapInArrow(_decoder(expected, max_uncompressed), SHEET_ROWS_SCHEMA)
 
 

@@ -60,18 +60,26 @@ def is_date_format(code: str) -> bool:
     return any(ch in "dDyY" for ch in stripped)
 
 
+def _namespace(tag: str) -> str:
+    """The ``{uri}`` prefix of a qualified tag, or "" for an unqualified one."""
+    return tag[: tag.index("}") + 1] if tag.startswith("{") else ""
+
+
 def _rich_text(el) -> str:
     """Text of an <si> or <is> element: plain <t> or runs, without phonetics."""
+    ns = _namespace(el.tag)
+    t_tag, r_tag = ns + "t", ns + "r"
     parts = []
     for child in el:
-        name = _local(child.tag)
-        if name == "t":
+        tag = child.tag
+        if tag == t_tag:
             parts.append(child.text or "")
-        elif name == "r":
+        elif tag == r_tag:
             for t in child:
-                if _local(t.tag) == "t":
+                if t.tag == t_tag:
                     parts.append(t.text or "")
-    return unescape_x("".join(parts))
+    text = "".join(parts)
+    return unescape_x(text) if "_x" in text else text
 
 
 def _read_xml(z: zipfile.ZipFile, name: str):
@@ -105,11 +113,16 @@ def _shared_strings(z: zipfile.ZipFile, part: str | None) -> list[str]:
     if part is None or part not in z.namelist():
         return []
     out = []
+    si_tag = None
     with z.open(part) as f:
         for _, el in ET.iterparse(f, events=("end",)):
-            if _local(el.tag) == "si":
-                out.append(_rich_text(el))
-                el.clear()
+            tag = el.tag
+            if tag != si_tag:
+                if si_tag is not None or _local(tag) != "si":
+                    continue
+                si_tag = tag
+            out.append(_rich_text(el))
+            el.clear()
     return out
 
 
@@ -141,22 +154,17 @@ def serial_to_text(value: str, date1904: bool) -> str:
     return (base + _dt.timedelta(seconds=seconds)).strftime("%Y-%m-%dT%H:%M:%S")
 
 
-def _cell(c, shared, date_styles, date1904):
+def _cell(c, v_tag, is_tag, shared, date_styles, date1904):
     t = c.get("t", "n")
-    v = None
-    inline = None
-    for child in c:
-        name = _local(child.tag)
-        if name == "v":
-            v = child.text if child.text is not None else ""
-        elif name == "is":
-            inline = _rich_text(child)
     if t == "inlineStr":
+        inline = c.find(is_tag)
         if inline is None:
             return None
-        return {"kind": "string", "text": inline}
-    if v is None:
+        return {"kind": "string", "text": _rich_text(inline)}
+    v_el = c.find(v_tag)
+    if v_el is None:
         return None
+    v = v_el.text if v_el.text is not None else ""
     if t == "s":
         return {"kind": "string", "text": shared[int(v)]}
     if t == "str":
@@ -172,7 +180,7 @@ def _cell(c, shared, date_styles, date1904):
     s = int(c.get("s", "0"))
     if s < len(date_styles) and date_styles[s]:
         return {"kind": "datetime", "text": serial_to_text(v, date1904)}
-    if any(ch in v for ch in ".eE"):
+    if "." in v or "e" in v or "E" in v:
         return {"kind": "float", "text": v}
     int(v)
     return {"kind": "int", "text": v}
@@ -181,28 +189,40 @@ def _cell(c, shared, date_styles, date1904):
 def _sheet_rows(z, part, shared, date_styles, date1904):
     rows = []
     last_row = -1
+    row_tag = c_tag = v_tag = is_tag = None
+    # Column letters -> zero-based index, memoised per sheet.
+    columns: dict[str, int] = {}
     with z.open(part) as f:
         for _, el in ET.iterparse(f, events=("end",)):
-            if _local(el.tag) != "row":
-                continue
+            tag = el.tag
+            if tag != row_tag:
+                if row_tag is not None or _local(tag) != "row":
+                    continue
+                # Cells and values share the namespace of the first row.
+                row_tag = tag
+                ns = _namespace(tag)
+                c_tag, v_tag, is_tag = ns + "c", ns + "v", ns + "is"
             r = el.get("r")
             row_index = int(r) - 1 if r else last_row + 1
             last_row = row_index
             cells: list = []
             last_col = -1
             for c in el:
-                if _local(c.tag) != "c":
+                if c.tag != c_tag:
                     continue
                 ref = c.get("r")
                 if ref:
                     m = _REF.match(ref)
                     if not m:
                         raise CorruptWorkbook(f"bad cell reference {ref!r}")
-                    col = column_index(m.group(1))
+                    letters = m.group(1)
+                    col = columns.get(letters)
+                    if col is None:
+                        col = columns[letters] = column_index(letters)
                 else:
                     col = last_col + 1
                 last_col = col
-                value = _cell(c, shared, date_styles, date1904)
+                value = _cell(c, v_tag, is_tag, shared, date_styles, date1904)
                 if value is None:
                     continue
                 if col >= len(cells):
