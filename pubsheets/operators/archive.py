@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pubsheets.functions.text import header_name, spec_header
 from pubsheets.operators import sheets
 from pubsheets.operators.joins import join_lookup
+from pubsheets.sources.tables import local_table
 from pubsheets.specs import NA_TOKENS, PRESETS, preset
 
 
@@ -109,7 +110,7 @@ def infer_types(cleaned: DataFrame, specs=PRESETS) -> DataFrame:
         F.bool_and(k == "bool").alias("all_bool"),
         F.bool_and(k == "datetime").alias("all_dt"),
     )
-    cols = spark.createDataFrame(
+    cols = local_table(spark, 
         [(s.name, col, s.is_forced(col), i) for s in specs for i, col in enumerate(s.output_columns)],
         "dataset string, column string, forced boolean, ord int",
     )
@@ -209,7 +210,7 @@ def header_variants(sheet_rows: DataFrame, specs=PRESETS) -> DataFrame:
     default matching accepts them."""
     spark = sheet_rows.sparkSession
     cells = sheets.normalized_header_cells(sheet_rows, specs, fold=True)
-    cols = spark.createDataFrame(
+    cols = local_table(spark, 
         [
             (s.name, col, spec_header(h, True), spec_header(h, False))
             for s in specs
@@ -243,7 +244,7 @@ def header_positions(sheet_rows: DataFrame, specs=PRESETS) -> DataFrame:
 
 
 def dataset_columns(spark, specs=PRESETS) -> DataFrame:
-    return spark.createDataFrame(
+    return local_table(spark, 
         [(s.name, col, h, i) for s in specs for i, (h, col) in enumerate(s.columns)],
         "dataset string, column string, header string, ord int",
     )
@@ -355,6 +356,6 @@ def approx_distinct_barcodes(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame
         idx = idx.when(F.col("dataset") == n, pos[n])
     b = d.select("dataset", F.get(F.col("values"), idx).alias("barkod"))
     g = b.groupBy("dataset").agg(F.approx_count_distinct("barkod", rsd).cast("double").alias("est"))
-    all_names = spark.createDataFrame([(n,) for n in names], "dataset string")
+    all_names = local_table(spark, [(n,) for n in names], "dataset string")
     j = all_names.join(g, "dataset", "left")
     return j.select("dataset", F.coalesce("est", F.lit(0.0)).alias("distinct_estimate"))

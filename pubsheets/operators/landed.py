@@ -1,8 +1,8 @@
 """Reports over landed workbook files (path, source, version, landed_at, content).
 
-Decoding is the only Python step; its output is checkpointed once (a reliable
-checkpoint in the shared checkpoint folder) because the header, body and
-status branches all read it. File bytes are compared through a JVM-side
+Decoding is the only Python step; its output is written once as a Parquet
+table in the shared checkpoint folder (``session.stage_table``) because the
+header, body and status branches all read it. File bytes are compared through a JVM-side
 SHA-256, so only digests are shuffled.
 """
 
@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from pubsheets.functions.text import last_segment
 from pubsheets.operators import sheets
 from pubsheets.operators.joins import join_lookup
-from pubsheets.session import ensure_checkpoint_dir
+from pubsheets.session import stage_table
 from pubsheets.sources.workbooks import decode_workbooks
 from pubsheets.specs import PRESETS, preset
 
 
 def decoded(files: DataFrame, specs=PRESETS) -> DataFrame:
     """Decode (path, content) files into sheet rows and cut the lineage."""
-    ensure_checkpoint_dir(files.sparkSession)
-    return decode_workbooks(files, specs).checkpoint(eager=True)
+    return stage_table(decode_workbooks(files, specs), "sheet_rows")
 
 
 def files_named(landed: DataFrame, workbooks: list[str]) -> DataFrame:

@@ -27,6 +27,7 @@ from pubsheets.functions.text import last_segment, link_version, stored_version
 from pubsheets.operators.joins import join_lookup
 from pubsheets.operators.pages import first_links, latest_captures
 from pubsheets.operators.polls import failed, successful_polls
+from pubsheets.sources.tables import local_table
 from pubsheets.specs import PRESETS
 
 NO_NEW_FILE = "Yeni dosya bulunamadı."
@@ -228,7 +229,7 @@ def resolve_inputs(state: DataFrame, landed: DataFrame, specs=PRESETS) -> DataFr
     """Each preset matched to the current snapshot files it reads; none = skipped."""
     spark = state.sparkSession
     cur = current_snapshots(state, landed).select("path", "length")
-    p = spark.createDataFrame([(s.name, s.workbook) for s in specs], "dataset string, workbook string")
+    p = local_table(spark, [(s.name, s.workbook) for s in specs], "dataset string, workbook string")
     matched = cur.join(F.broadcast(p), last_segment(cur["path"]) == p["workbook"], "inner").select(
         "dataset", "path", "length", F.lit(False).alias("skipped")
     )

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pubsheets.functions.cells import cell_value
 from pubsheets.functions.text import header_name, last_segment, spec_header, trim_ws
 from pubsheets.operators.joins import join_lookup
+from pubsheets.sources.tables import local_table
 from pubsheets.specs import PRESETS, DatasetSpec
 
 PRESET_SCHEMA = T.StructType(
@@ -59,7 +60,7 @@ def presets_frame(spark: SparkSession, specs=PRESETS, fold: bool = False) -> Dat
         )
         for s in specs
     ]
-    return spark.createDataFrame(rows, PRESET_SCHEMA)
+    return local_table(spark, rows, PRESET_SCHEMA)
 
 
 def _spark(df: DataFrame) -> SparkSession:

@@ -30,8 +30,8 @@ from pubsheets.operators import refresh as R
 from pubsheets.operators import sheets
 from pubsheets.operators.joins import join_lookup
 from pubsheets.plans import storage
-from pubsheets.session import ensure_checkpoint_dir, scratch_path
-from pubsheets.sources.tables import read_table
+from pubsheets.session import ensure_checkpoint_dir, scratch_path, stage_table
+from pubsheets.sources.tables import local_table, read_table
 from pubsheets.sources.workbooks import decode_workbooks, sheet_rows_of
 from pubsheets.specs import PRESETS, preset
 
@@ -88,13 +88,15 @@ def run_clean(
 ) -> DataFrame:
     """Validate, then write every preset dataset and the load status table.
 
-    ``rows`` are decoded sheet rows (read from a table or checkpointed), read
-    several times: header bindings, file checks and body rows.
+    ``rows`` are decoded sheet rows (read from a table or staged), read
+    several times: header bindings, file checks and body rows. Bindings,
+    cleaned rows and statuses are staged as Parquet in the checkpoint folder,
+    so each is computed once and later reads prune columns.
     """
     ensure_checkpoint_dir(spark)
-    bindings = sheets.header_bindings(rows, specs).checkpoint(eager=True)
-    cleaned = sheets.cleaned_rows(rows, specs, bindings).checkpoint(eager=True)
-    status = sheets.load_status(rows, specs, cleaned).checkpoint(eager=True)
+    bindings = stage_table(sheets.header_bindings(rows, specs), "bindings")
+    cleaned = stage_table(sheets.cleaned_rows(rows, specs, bindings), "cleaned")
+    status = stage_table(sheets.load_status(rows, specs, cleaned), "status")
     for spec in specs:
         d = sheets.dataset_frame(cleaned, spec)
         if d.isEmpty():
@@ -111,7 +113,7 @@ def run_clean(
 def with_skipped(status: DataFrame, specs=PRESETS) -> DataFrame:
     """Status rows plus one 'skipped' row per preset that had no input file."""
     spark = status.sparkSession
-    names = spark.createDataFrame([(s.name,) for s in specs], "dataset string")
+    names = local_table(spark, [(s.name,) for s in specs], "dataset string")
     missing = names.join(status.select("dataset").distinct(), "dataset", "left_anti")
     skipped = missing.select(
         "dataset",
@@ -128,10 +130,9 @@ def run_clean_files(
     spark: SparkSession, files: DataFrame, out_dir: str, specs=PRESETS
 ) -> DataFrame:
     """Decode workbook files once and run the clean job over them."""
-    ensure_checkpoint_dir(spark)
     books = sorted({s.workbook for s in specs})
     files = files.filter(last_segment("path").isin(books))
-    rows = decode_workbooks(files, specs).checkpoint(eager=True)
+    rows = stage_table(decode_workbooks(files, specs), "sheet_rows")
     return run_clean(spark, rows, out_dir, specs)
 
 

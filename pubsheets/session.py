@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library is written for. Adaptive execution
 # re-plans joins and coalesces partitions at run time; skew-join splitting
@@ -42,18 +42,13 @@ def build_session(
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or stage "
-            "intermediate tables need a shared folder"
-        )
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir", None)
+        or sc.getCheckpointDir()
+    )
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -61,22 +56,35 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but the plan runs only once (an
+    eager RDD checkpoint of an unpersisted plan computes it twice), and the
+    re-read table keeps column pruning and filter pushdown. The folder is
+    new for every call; a lost executor only costs re-reading its files.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder, creating a private one only for a local session.
 
     On a cluster the folder must come from ``spark.checkpoint.dir`` (a shared
-    file system); a machine-local folder would be lost with its executor.
+    file system); a machine-local folder would be lost with its executor. The
+    setting is static, so a local session without it gets its folder through
+    ``setCheckpointDir``.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    d = _configured_checkpoint_dir(spark)
+    sc = spark.sparkContext
     if not d:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         d = tempfile.mkdtemp(prefix="pubsheets-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(d)
     return d
 
 

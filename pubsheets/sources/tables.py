@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TABLES = (
     "list_sources",
@@ -34,3 +35,29 @@ def with_table_order(df: DataFrame) -> DataFrame:
     return df.withColumn("_file", F.col("_metadata.file_name")).withColumn(
         "_pos", F.col("_metadata.row_index")
     )
+
+
+def _literal(value, dtype: T.DataType) -> Column:
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.ArrayType):
+        return F.array(*[_literal(v, dtype.elementType) for v in value]).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
+def local_table(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small table known on the driver (specs, dataset names) as a local relation.
+
+    Built from literals, so it stays in the JVM: ``createDataFrame`` over a
+    Python list would make a Python RDD and start Python workers just to read
+    a handful of rows. Only for tables whose size the code bounds.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    fields = schema.fields
+    if not rows:
+        return spark.range(0, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [
+        F.struct(*[_literal(v, f.dataType).alias(f.name) for v, f in zip(r, fields)]) for r in rows
+    ]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))).select(*[f.name for f in fields])

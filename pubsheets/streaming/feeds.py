@@ -28,7 +28,7 @@ from pubsheets.operators import sheets
 from pubsheets.operators.joins import join_lookup
 from pubsheets.plans import storage
 from pubsheets.session import scratch_path, ship_package
-from pubsheets.sources.tables import table_path
+from pubsheets.sources.tables import local_table, table_path
 from pubsheets.sources.workbooks import SHEET_ROWS_SCHEMA, decode_workbooks, sheet_rows_of
 from pubsheets.specs import PRESETS
 
@@ -153,7 +153,7 @@ def _run(
 
 
 def _schema(spark: SparkSession, ddl: str) -> T.StructType:
-    return spark.createDataFrame([], ddl).schema
+    return T.StructType.fromDDL(ddl)
 
 
 def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -161,7 +161,7 @@ def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
         schema = _schema(spark, schema)
     done = storage.committed(spark, root, "batch")
     if not done:
-        return spark.createDataFrame([], schema)
+        return local_table(spark, [], schema)
     return spark.read.schema(schema).parquet(*[p for _, p in done])
 
 
@@ -253,7 +253,7 @@ def run_current_versions(
     _run(cur, _upsert_writer(out_root), checkpoint, trigger_once, mode="update")
     gens = storage.committed(spark, out_root, "gen")
     if not gens:
-        return spark.createDataFrame([], CURRENT)
+        return local_table(spark, [], CURRENT)
     return spark.read.parquet(gens[-1][1])
 
 
