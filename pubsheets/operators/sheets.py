@@ -302,6 +302,7 @@ def load_status(
     specs=PRESETS,
     cleaned: DataFrame | None = None,
     with_counts: bool = True,
+    bindings: DataFrame | None = None,
 ) -> DataFrame:
     """Per (dataset, path): status, success, missing_columns, row_count.
 
@@ -309,8 +310,10 @@ def load_status(
     'no_columns' (empty sheet, no header row, no mapped header) or 'ok'.
     missing_columns and row_count are set for ok rows only (row_count only
     when ``with_counts``; validation before a write does not need it).
+    ``bindings`` may pass header bindings already computed from ``sheet_rows``.
     """
-    bindings = header_bindings(sheet_rows, specs)
+    if bindings is None:
+        bindings = header_bindings(sheet_rows, specs)
     checks = file_checks(sheet_rows, specs)
     b = bindings.select("dataset", "path", "has_match", "collision", "missing_columns")
     j = checks.join(b, ["dataset", "path"], "left")

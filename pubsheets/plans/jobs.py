@@ -96,11 +96,17 @@ def run_clean(
     ensure_checkpoint_dir(spark)
     bindings = stage_table(sheets.header_bindings(rows, specs), "bindings")
     cleaned = stage_table(sheets.cleaned_rows(rows, specs, bindings), "cleaned")
-    status = stage_table(sheets.load_status(rows, specs, cleaned), "status")
+    status = stage_table(sheets.load_status(rows, specs, cleaned, bindings=bindings), "status")
+    # Datasets with at least one kept row: one small query over the status
+    # table (at most one row per spec) instead of a probe job per dataset.
+    filled = {
+        r["dataset"]
+        for r in status.filter(F.col("row_count") > 0).select("dataset").distinct().collect()
+    }
     for spec in specs:
-        d = sheets.dataset_frame(cleaned, spec)
-        if d.isEmpty():
+        if spec.name not in filled:
             continue
+        d = sheets.dataset_frame(cleaned, spec)
         d = d.withColumn("file", file_id()).select("file", *spec.output_columns)
         write_jsonl(d, os.path.join(out_dir, spec.output_name or spec.name), ["file"])
     status.write.mode("overwrite").parquet(os.path.join(out_dir, "_load_status"))
