@@ -1,5 +1,8 @@
 """Workbook decoding: hand-written parts, marker rows and a round trip through Spark."""
 
+import io
+import zipfile
+
 from pyspark.sql import functions as F
 
 from pubsheets.sources.workbooks import decode_workbooks
@@ -100,3 +103,42 @@ def test_round_trip_of_part_through_spark(spark, sf001):
         for p, _ in files for r in rows
     )
     assert got == exp
+
+
+def _with_part(data, name, xml):
+    """A copy of a workbook with one part replaced."""
+    src = zipfile.ZipFile(io.BytesIO(data))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for info in src.infolist():
+            z.writestr(info.filename, xml if info.filename == name else src.read(info.filename))
+    return buf.getvalue()
+
+
+def test_prefixed_and_unqualified_sheet_xml():
+    base = workbook_bytes([("S", {0: ["placeholder"]})])
+    prefixed = (f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>'
+                '<x:row r="1"><x:c r="B1" t="inlineStr"><x:is><x:t>p</x:t></x:is></x:c></x:row>'
+                '<x:row><x:c><x:v>7</x:v></x:c></x:row>'
+                "</x:sheetData></x:worksheet>")
+    bare = ('<worksheet><sheetData><row r="3"><c r="A3"><v>1.25</v></c>'
+            '<c r="AA3" t="inlineStr"><is><r><t>q</t></r></is></c></row></sheetData></worksheet>')
+    rows = decode_workbook(_with_part(base, "xl/worksheets/sheet1.xml", prefixed), [])
+    assert rows == [
+        ("S", 0, None, [None, {"kind": "string", "text": "p"}]),
+        ("S", 1, None, [{"kind": "int", "text": "7"}]),
+    ]
+    rows = decode_workbook(_with_part(base, "xl/worksheets/sheet1.xml", bare), [])
+    assert len(rows) == 1 and rows[0][1] == 2
+    c = rows[0][3]
+    assert c[0] == {"kind": "float", "text": "1.25"}
+    assert c[26] == {"kind": "string", "text": "q"} and len(c) == 27
+
+
+def test_decoding_spreads_files_over_tasks(spark):
+    files = [(f"/in/{i}/f.xlsx", workbook_bytes([("S", {0: [i]})])) for i in range(40)]
+    df = spark.createDataFrame(files, "path string, content binary").coalesce(1)
+    out = decode_workbooks(df, partitions=8)
+    assert out.rdd.getNumPartitions() == 8
+    got = sorted((r["path"], r["cells"][0]["text"]) for r in out.collect())
+    assert got == sorted((p, str(i)) for i, (p, _) in enumerate(files))
