@@ -13,6 +13,7 @@ TABLES = (
     "sheet_rows",
     "part",
     "events",
+    "pages",
 )
 
 
