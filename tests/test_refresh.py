@@ -91,3 +91,17 @@ def test_advance_state_is_idempotent(spark):
         map(tuple, twice.select(*cols).collect()))
     kept = once.filter(~F.col("advanced")).filter("source = 'S1'").collect()[0]
     assert kept["version"] == "a.xlsx\n"
+
+
+def test_resolve_url_forms(spark):
+    page = "https://example.com/lists/drugs/index.html?tab=2#top"
+    cases = [
+        ("http://other.org/a.xlsx", "http://other.org/a.xlsx"),
+        ("//cdn.example.net/f/a.xlsx", "https://cdn.example.net/f/a.xlsx"),
+        ("/files/a.xlsx?v=1", "https://example.com/files/a.xlsx?v=1"),
+        ("a%20b.xlsx", "https://example.com/lists/drugs/a%20b.xlsx"),
+        ("../up.xlsx", "https://example.com/lists/drugs/../up.xlsx"),
+    ]
+    df = spark.createDataFrame([(h, page) for h, _ in cases], "href string, page string")
+    got = [r[0] for r in df.select(R.resolve_url("href", "page")).collect()]
+    assert got == [u for _, u in cases]
