@@ -149,16 +149,20 @@ def header_bindings(sheet_rows: DataFrame, specs=PRESETS, fold: bool = False) ->
         "spec_names",
         lambda s: F.nullif(F.array_position("names", s), F.lit(0)).cast("int") - 1,
     )
+    # A header row without cells has no collisions (size of a NULL array is NULL).
     collisions = F.transform(
         "spec_names",
-        lambda s: F.size(
-            F.array_distinct(
-                F.transform(
-                    F.filter("named", lambda z: z["name"] == s), lambda z: z["raw"]
+        lambda s: F.coalesce(
+            F.size(
+                F.array_distinct(
+                    F.transform(
+                        F.filter("named", lambda z: z["name"] == s), lambda z: z["raw"]
+                    )
                 )
             )
-        )
-        > 1,
+            > 1,
+            F.lit(False),
+        ),
     )
     h = h.withColumn("positions", positions).withColumn("collisions", collisions)
     missing = F.filter(
