@@ -15,21 +15,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments (an unterminated one runs to the end of the page).
-_COMMENT = r"(?s)<!--.*?(?:-->|$)"
-# Script and style elements with their bodies.
-_RAW_TEXT = r"(?is)<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)"
-# An <a> start tag; quoted attribute values may contain '>'.
-_A_TAG = r"""(?i)<a(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
-# The href attribute: its name must not be part of another name (data-href).
-_HREF = r"""(?i)(?<=[\s"'/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+# Comments, and script and style elements with their bodies, whichever begins
+# first; without an end they run to the end of the page. Possessive quantifiers
+# here and below match in a loop, so long tags cannot exhaust the stack.
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\z)"
+# An <a> start tag; only a value quoted after '=' may contain '>'.
+_A_TAG = r"""(?i)<a(?=[\s/>])(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>=]++|=)*+>"""
+# One whole attribute: a name and, if present, a double-, single- or unquoted value.
+_ATTRIBUTE = r"""[^\s=>/][^\s=>/]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+))?+"""
+_HREF = r"""(?i)^href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))"""
 
 
 def visible_markup(html) -> Column:
-    """HTML with comments and script/style bodies blanked out."""
+    """HTML with comments and script/style elements blanked out."""
     c = F.col(html) if isinstance(html, str) else html
-    c = F.regexp_replace(c, F.lit(_COMMENT), F.lit(" "))
-    return F.regexp_replace(c, F.lit(_RAW_TEXT), F.lit(" "))
+    return F.regexp_replace(c, F.lit(_HIDDEN), F.lit(" "))
 
 
 def anchor_hrefs(html) -> Column:
@@ -37,11 +37,9 @@ def anchor_hrefs(html) -> Column:
     tags = F.regexp_extract_all(visible_markup(html), F.lit(_A_TAG), 0)
 
     def href_of(tag: Column) -> Column:
-        raw = F.concat(
-            F.regexp_extract(tag, _HREF, 1),
-            F.regexp_extract(tag, _HREF, 2),
-            F.regexp_extract(tag, _HREF, 3),
-        )
+        attributes = F.regexp_extract_all(F.substring(tag, 3, 1 << 30), F.lit(_ATTRIBUTE), 0)
+        href = F.coalesce(F.get(F.filter(attributes, lambda a: a.rlike(_HREF)), 0), F.lit(""))
+        raw = F.concat(*[F.regexp_extract(href, _HREF, k) for k in (1, 2, 3)])
         return F.replace(raw, F.lit("&amp;"), F.lit("&"))
 
     return F.transform(tags, href_of)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pubsheets.functions.text import header_name, spec_header
 from pubsheets.operators import sheets
-from pubsheets.operators.joins import join_lookup
 from pubsheets.sources.tables import local_table
 from pubsheets.specs import NA_TOKENS, PRESETS, preset
 
@@ -36,7 +35,7 @@ def bind_header(sheet_rows: DataFrame, specs=PRESETS) -> DataFrame:
         "dataset", "path", "sheet", F.transform("cells", lambda c: c["text"]).alias("htexts")
     )
     body = sheets.body_rows(sheet_rows, specs)
-    j = join_lookup(body, h, ["dataset", "path"])
+    j = body.join(h, ["dataset", "path"])
     ex = j.select(
         "path", "sheet", "row_index", "htexts", F.posexplode("cells").alias("col", "cell")
     ).filter(F.col("cell").isNotNull())
@@ -84,10 +83,14 @@ def trim_text(cleaned: DataFrame) -> DataFrame:
     )
 
 
+# Columns that hold codes: digits to be kept as they are, not quantities.
+CODE_COLUMNS = ("barkod", "ruhsat_no")
+
+
 def force_text(cleaned: DataFrame) -> DataFrame:
-    """Forced-text values that came from numeric cells, as exact digit text."""
+    """Barcodes and licence numbers that came from numeric cells, as exact digit text."""
     c = cleaned_cells(cleaned).filter(
-        F.col("forced") & F.col("kind").isin("int", "float") & F.col("value").isNotNull()
+        F.col("column").isin(*CODE_COLUMNS) & F.col("forced") & F.col("kind").isin("int", "float") & F.col("value").isNotNull()
     )
     return c.select("dataset", "path", "row_index", "column", "value")
 

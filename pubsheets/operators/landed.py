@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pubsheets.functions.text import last_segment
 from pubsheets.operators import sheets
-from pubsheets.operators.joins import join_lookup
 from pubsheets.session import stage_table
 from pubsheets.sources.workbooks import decode_workbooks
 from pubsheets.specs import PRESETS, preset
@@ -40,7 +39,7 @@ def quarantine_bad_files(landed: DataFrame, rows: DataFrame, specs=PRESETS) -> D
     meta = landed.select("path", "source", "version")
     bad = check_sheets(rows, specs).filter(F.col("status") != "ok")
     reasons = bad.groupBy("path").agg(F.array_sort(F.collect_set("status")).alias("reasons"))
-    known = join_lookup(meta, reasons, "path", "inner")
+    known = meta.join(reasons, "path", "inner")
     unknown = meta.filter(~last_segment("path").isin(books)).select(
         "path", "source", "version", F.array(F.lit("unknown_workbook")).alias("reasons")
     )
@@ -53,7 +52,7 @@ def history(landed: DataFrame, rows: DataFrame, dataset: str = "licensed_product
     cl = sheets.cleaned_rows(rows, (spec,))
     d = sheets.dataset_frame(cl, spec)
     meta = landed.select("path", "source", "version", "landed_at")
-    j = join_lookup(d, meta, "path", "inner")
+    j = d.join(meta, "path", "inner")
     return j.select("source", "version", "landed_at", "path", "row_index", *spec.output_columns)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubsheets.functions.text import link_version
-from pubsheets.operators.joins import join_lookup
 from pubsheets.operators.sequences import DEFAULT_BUCKET, fill_forward, max_before
 from pubsheets.sources.tables import with_table_order
 
@@ -102,14 +101,11 @@ def poll_failures(polls: DataFrame) -> DataFrame:
 
 def stale_sources(sources: DataFrame, polls: DataFrame, days: int = 7) -> DataFrame:
     """Catalogue sources without a successful poll in the last ``days`` of the log."""
-    end = polls.agg(F.max("observed_at")).first()[0]
+    end = polls.agg(F.max("observed_at")).scalar()
     ok = polls.filter(~failed()).groupBy("source").agg(F.max("observed_at").alias("last_ok"))
-    j = join_lookup(sources.select("source"), ok, "source", "left")
-    if end is None:
-        stale = F.col("last_ok").isNull()
-    else:
-        cutoff = F.lit(end) - F.expr(f"INTERVAL {int(days)} DAYS")
-        stale = F.col("last_ok").isNull() | (F.col("last_ok") < cutoff)
+    j = sources.select("source").join(ok, "source", "left")
+    cutoff = end - F.expr(f"INTERVAL {int(days)} DAYS")
+    stale = F.col("last_ok").isNull() | (F.col("last_ok") < cutoff)
     return j.select("source", "last_ok", stale.alias("stale"))
 
 
@@ -221,7 +217,7 @@ def daily_poll_summary(polls: DataFrame) -> DataFrame:
 
 def orphan_polls(sources: DataFrame, polls: DataFrame) -> DataFrame:
     """Polls for sources missing from the catalogue, per source."""
-    orphans = join_lookup(polls, sources.select("source"), "source", "left_anti")
+    orphans = polls.join(sources.select("source"), "source", "left_anti")
     return orphans.groupBy("source").agg(
         F.countDistinct("poll_id").alias("n_polls"),
         F.min("observed_at").alias("first_at"),

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pubsheets.functions.text import last_segment, link_version, stored_version
-from pubsheets.operators.joins import join_lookup
 from pubsheets.operators.pages import first_links, latest_captures
 from pubsheets.operators.polls import failed, successful_polls
 from pubsheets.sources.tables import local_table
@@ -57,7 +56,7 @@ def observed_links(sources: DataFrame, pages: DataFrame) -> DataFrame:
         "version",
     )
     cat = sources.select("source", "ordinal")
-    return join_lookup(cat, lat, "source", "left")
+    return cat.join(lat, "source", "left")
 
 
 def with_state(obs: DataFrame, state: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def with_state(obs: DataFrame, state: DataFrame) -> DataFrame:
         stored_version("version").alias("previous"),
         F.col("path").alias("state_path"),
     )
-    j = join_lookup(obs, st, "source", "left")
+    j = obs.join(st, "source", "left")
     return j.withColumn("previous", F.coalesce("previous", F.lit("")))
 
 
@@ -96,7 +95,9 @@ def resolve_url(href, page_url):
     href = F.col(href) if isinstance(href, str) else href
     page_url = F.col(page_url) if isinstance(page_url, str) else page_url
     origin = F.regexp_extract(page_url, r"^([A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)", 1)
-    base = F.regexp_extract(page_url, r"^([^?#]*/)", 1)
+    # What the page's path has up to its last slash; an empty path counts as "/".
+    folder = F.regexp_extract(page_url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/(?:[^?#]*/)?)", 1)
+    base = F.concat(origin, F.when(folder == "", "/").otherwise(folder))
     return (
         F.when(href.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), href)
         .when(href.startswith("//"), F.concat(F.regexp_extract(page_url, r"^([A-Za-z][A-Za-z0-9+.-]*:)", 1), href))
@@ -186,7 +187,7 @@ def current_snapshots(state: DataFrame, landed: DataFrame) -> DataFrame:
     """Landed files that some state row points to."""
     paths = state.filter(F.col("path").isNotNull()).select("path").distinct()
     files = landed_files(landed)
-    cur = join_lookup(files, paths, "path", "left_semi")
+    cur = files.join(paths, "path", "left_semi")
     return cur.select("source", "path", "version", "landed_at", "length")
 
 

@@ -10,11 +10,11 @@ row per sheet row of many workbooks. Cleaning a preset is:
 4. null empty/error cells and missing-value tokens, drop rows whose mapped
    values are all NULL, then trim the survivors.
 
-Header handling runs on one row per file with array functions. Body rows are
-never shuffled: they meet the per-file header table in a broadcast join whose
-size is checked first (see ``joins.join_lookup``), falling back to a
-skew-aware shuffle join. All six presets are cleaned in one pass over the
-input; each dataset is a projection of that "long" result.
+Header handling runs on one row per file with array functions. Body rows meet the
+per-file header table in a plain join: adaptive execution broadcasts the header
+table if its measured size allows, and splits large workbooks if not. All six
+presets are cleaned in one pass over the input; each dataset is a projection of that
+"long" result.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from pubsheets.functions.cells import cell_value
 from pubsheets.functions.text import header_name, last_segment, spec_header, trim_ws
-from pubsheets.operators.joins import join_lookup
 from pubsheets.sources.tables import local_table
 from pubsheets.specs import PRESETS, DatasetSpec
 
@@ -216,7 +215,7 @@ def bound_rows(sheet_rows: DataFrame, specs=PRESETS, bindings: DataFrame | None
         bindings = header_bindings(sheet_rows, specs)
     ok = loadable_bindings(bindings)
     body = body_rows(sheet_rows, specs)
-    joined = join_lookup(body, ok, ["dataset", "path"])
+    joined = body.join(ok, ["dataset", "path"])
     picked = F.transform("positions", lambda p: F.get(F.col("cells"), p))
     return joined.select(
         "dataset",

@@ -20,15 +20,13 @@ Write rules, from the clean stage's contract:
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pubsheets.functions.text import last_segment
 from pubsheets.operators import refresh as R
-from pubsheets.operators import sheets
-from pubsheets.operators.joins import join_lookup
+from pubsheets.operators import landed, polls, sheets
 from pubsheets.plans import storage
 from pubsheets.session import ensure_checkpoint_dir, scratch_path, stage_table
 from pubsheets.sources.tables import local_table, read_table
@@ -39,8 +37,8 @@ JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
 
 def file_id(path_col="path"):
-    """Stable short id of a file path, used as the output partition."""
-    return F.substring(F.sha2(F.col(path_col), 256), 1, 16)
+    """Digest of a file path, used as the output partition."""
+    return F.sha2(F.col(path_col), 256)
 
 
 def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -51,6 +49,16 @@ def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.json(path)
 
 
+def clear_output(files: DataFrame, path: str) -> None:
+    """Replace the lines of files that have no rows any more.
+
+    Each gets a single blank line, which readers of JSON Lines skip: a partition
+    without a line would keep its earlier output.
+    """
+    blank = files.select(file_id().alias("file"), F.lit("").alias("value"))
+    blank.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").text(path)
+
+
 # --- ingestion ---------------------------------------------------------------
 
 
@@ -65,7 +73,7 @@ def run_ingest(spark: SparkSession, files: DataFrame, table_dir: str, specs=PRES
     todo = files.select(*keep)
     if done:
         have = spark.read.parquet(*[p for _, p in done]).select("path").distinct()
-        todo = join_lookup(todo, have, "path", "left_anti")
+        todo = todo.join(have, "path", "left_anti")
     n = (done[-1][0] + 1) if done else 0
     out = storage.numbered(table_dir, "batch", n)
     sheet_rows_of(decode_workbooks(todo, specs)).write.mode("overwrite").parquet(out)
@@ -97,18 +105,19 @@ def run_clean(
     bindings = stage_table(sheets.header_bindings(rows, specs), "bindings")
     cleaned = stage_table(sheets.cleaned_rows(rows, specs, bindings), "cleaned")
     status = stage_table(sheets.load_status(rows, specs, cleaned, bindings=bindings), "status")
-    # Datasets with at least one kept row: one small query over the status
-    # table (at most one row per spec) instead of a probe job per dataset.
-    filled = {
-        r["dataset"]
-        for r in status.filter(F.col("row_count") > 0).select("dataset").distinct().collect()
-    }
+    ok = status.filter("status = 'ok'")
+    # One row per dataset at most.
+    sizes = {r["dataset"]: r for r in ok.groupBy("dataset").agg(
+        F.max("row_count").alias("most"), F.min("row_count").alias("least")).collect()}
     for spec in specs:
-        if spec.name not in filled:
+        if spec.name not in sizes:
             continue
-        d = sheets.dataset_frame(cleaned, spec)
-        d = d.withColumn("file", file_id()).select("file", *spec.output_columns)
-        write_jsonl(d, os.path.join(out_dir, spec.output_name or spec.name), ["file"])
+        out = os.path.join(out_dir, spec.output_name or spec.name)
+        if sizes[spec.name]["most"]:
+            d = sheets.dataset_frame(cleaned, spec)
+            write_jsonl(d.select(file_id().alias("file"), *spec.output_columns), out, ["file"])
+        if not sizes[spec.name]["least"]:
+            clear_output(ok.filter((F.col("dataset") == spec.name) & (F.col("row_count") == 0)), out)
     status.write.mode("overwrite").parquet(os.path.join(out_dir, "_load_status"))
     sheets.load_summary(status).write.mode("overwrite").parquet(
         os.path.join(out_dir, "_load_summary")
@@ -200,7 +209,7 @@ def clean_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the current snapshot of every source; presets with no file are skipped."""
     state, landed = _tables(spark, folder, "version_state", "landed_workbooks")
     paths = state.filter(F.col("path").isNotNull()).select("path").distinct()
-    current = join_lookup(landed, paths, "path", "left_semi")
+    current = landed.join(paths, "path", "left_semi")
     st = run_clean_files(spark, current, scratch_path(spark, "clean_catalogue"))
     return with_skipped(st).withColumn("success", F.col("status").isin("ok", "skipped"))
 
@@ -216,7 +225,7 @@ def refresh_then_clean(spark: SparkSession, folder: str) -> DataFrame:
         initial_state=state,
     )
     updated = status.filter(F.col("status") == "updated").select("path").distinct()
-    files = join_lookup(landed, updated, "path", "left_semi")
+    files = landed.join(updated, "path", "left_semi")
     return run_clean_files(spark, files, os.path.join(root, "datasets"))
 
 
@@ -237,5 +246,80 @@ def jsonl_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return lines.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
 
 
-def run_id() -> str:
-    return uuid.uuid4().hex[:12]
+def _refreshed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Run one refresh over the folder's tables; the stored state and the status table."""
+    sources, pages, state, landed = _tables(
+        spark, folder, "list_sources", "listing_pages", "version_state", "landed_workbooks"
+    )
+    root = scratch_path(spark, "refresh")
+    status = run_refresh(
+        spark, sources, pages, landed, os.path.join(root, "state"), os.path.join(root, "run"), initial_state=state
+    )
+    return state, status
+
+
+def refresh_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """One refresh: writes its status, the next state generation and the summary; returns the status."""
+    return _refreshed(spark, folder)[1]
+
+
+def advance_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The state generation that a refresh writes, with the sources that advanced."""
+    state, status = _refreshed(spark, folder)
+    return R.advance_state(state, status).select("source", "version", "path", "advanced")
+
+
+def replay_refresh_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay daily runs over the poll log; writes the runs and the state after the last one."""
+    (log,) = _tables(spark, folder, "link_polls")
+    root = scratch_path(spark, "replay")
+    polls.replay_refresh_runs(log).write.parquet(os.path.join(root, "runs"))
+    runs = spark.read.parquet(os.path.join(root, "runs"))
+    polls.final_replay_state(runs).write.parquet(os.path.join(root, "state"))
+    return runs
+
+
+def write_archive_dataset(spark: SparkSession, folder: str, name: str, out_dir: str) -> DataFrame:
+    """Clean one dataset from the archive and write it as JSON Lines; returns its rows with path and row_index."""
+    (rows,) = _tables(spark, folder, "sheet_rows")
+    spec = preset(name)
+    cleaned = stage_table(sheets.clean_dataset(rows, spec), name)
+    write_jsonl(cleaned.select(*spec.output_columns), os.path.join(out_dir, spec.output_name))
+    return cleaned
+
+
+def _archive_dataset(name: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return write_archive_dataset(spark, folder, name, scratch_path(spark, "datasets"))
+
+    job.__name__ = f"dataset_{name}"
+    job.__doc__ = f"Write the {name} dataset of the archive as JSON Lines; returns its rows."
+    return job
+
+
+dataset_prices = _archive_dataset("prices")
+dataset_licensed_products = _archive_dataset("licensed_products")
+dataset_active_ingredients = _archive_dataset("active_ingredients")
+dataset_active_erecete = _archive_dataset("active_erecete")
+dataset_inactive_erecete = _archive_dataset("inactive_erecete")
+dataset_abroad_ingredients = _archive_dataset("abroad_ingredients")
+
+
+def licensed_products_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed version of the licensed products, as a table partitioned by source."""
+    (files,) = _tables(spark, folder, "landed_workbooks")
+    rows = landed.decoded(landed.files_named(files, [preset("licensed_products").workbook]))
+    history = landed.history(files, rows)
+    out = scratch_path(spark, "licensed_products_history")
+    history.write.partitionBy("source").parquet(out)
+    return spark.read.schema(history.schema).parquet(out).select(*history.columns)
+
+
+def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy files that some preset cannot load to a quarantine table; returns them with the reasons."""
+    (files,) = _tables(spark, folder, "landed_workbooks")
+    rows = landed.decoded(landed.files_named(files, sorted({s.workbook for s in PRESETS})))
+    bad = stage_table(landed.quarantine_bad_files(files, rows), "quarantine-reasons")
+    out = scratch_path(spark, "quarantine")
+    files.join(bad.select("path", "reasons"), "path").write.parquet(out)
+    return bad

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pubsheets.operators import archive, landed, pages, polls, refresh, sheets
 from pubsheets.sources.tables import read_table
 from pubsheets.sources.workbooks import decode_workbooks, sheet_rows_of
-from pubsheets.specs import expected_sheets, preset
+from pubsheets.specs import PRESETS, expected_sheets, preset
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,8 +32,10 @@ def _refresh_inputs(spark, folder):
 # --- sheet rows: cleaning -------------------------------------------------
 
 
-def _cleaned(spark, folder):
-    return sheets.cleaned_rows(_t(spark, folder, "sheet_rows"))
+def _cleaned(spark, folder, *datasets):
+    """Cleaned rows of the named datasets (all without names); the scan reads only their sheets."""
+    specs = tuple(map(preset, datasets)) or PRESETS
+    return sheets.cleaned_rows(_t(spark, folder, "sheet_rows"), specs)
 
 
 def _dataset(name):
@@ -94,7 +96,7 @@ def nullify_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def force_text(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.force_text(_cleaned(spark, folder))
+    return archive.force_text(_cleaned(spark, folder, "licensed_products", "active_erecete", "inactive_erecete"))
 
 
 def infer_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,12 +104,12 @@ def infer_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_as_null(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.mixed_as_null(_cleaned(spark, folder))
+    return archive.mixed_as_null(_cleaned(spark, folder, "licensed_products"))
 
 
 def typed_jsonl_encoding(spark: SparkSession, folder: str) -> DataFrame:
     spec = preset("active_ingredients")
-    typed = archive.typed_dataset(_cleaned(spark, folder), spec.name)
+    typed = archive.typed_dataset(_cleaned(spark, folder, spec.name), spec.name)
     return archive.typed_jsonl_lines(typed, spec.output_columns)
 
 
@@ -128,27 +130,29 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_column_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.missing_column_counts(load_status(spark, folder))
+    return archive.missing_column_counts(
+        sheets.load_status(_t(spark, folder, "sheet_rows"), with_counts=False)
+    )
 
 
 def barcodes_in_both_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.barcodes_in_both_lists(_cleaned(spark, folder))
+    return archive.barcodes_in_both_lists(_cleaned(spark, folder, "active_erecete", "inactive_erecete"))
 
 
 def ingredient_index(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.ingredient_index(_cleaned(spark, folder))
+    return archive.ingredient_index(_cleaned(spark, folder, "licensed_products", "active_ingredients", "abroad_ingredients"))
 
 
 def top_ingredients(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.top_ingredients(_cleaned(spark, folder))
+    return archive.top_ingredients(_cleaned(spark, folder, "licensed_products"))
 
 
 def company_product_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.company_product_counts(_cleaned(spark, folder))
+    return archive.company_product_counts(_cleaned(spark, folder, "licensed_products"))
 
 
 def approx_distinct_barcodes(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.approx_distinct_barcodes(_cleaned(spark, folder))
+    return archive.approx_distinct_barcodes(_cleaned(spark, folder, "licensed_products", "active_erecete", "inactive_erecete"))
 
 
 # --- poll log --------------------------------------------------------------
@@ -299,10 +303,6 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return sheet_rows_of(decode_workbooks(ld))
 
 
-def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    return read_sheets(spark, folder)
-
-
 def check_sheets(spark: SparkSession, folder: str) -> DataFrame:
     books = sorted(expected_sheets())
     _, rows = _decoded_landed(spark, folder, books)
@@ -341,10 +341,3 @@ def same_content_new_name(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_name_new_content(spark: SparkSession, folder: str) -> DataFrame:
     return landed.same_name_new_content(_t(spark, folder, "landed_workbooks"))
-
-
-def clean_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of every archived (dataset, file); the datasets are written by
-    ``plans.clean.clean_archive_job``."""
-    return load_status(spark, folder)
-

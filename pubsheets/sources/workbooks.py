@@ -10,12 +10,14 @@ in few, large Parquet row groups, so without this step a few tasks would
 decode everything. Only ``path`` and ``content`` cross into Python;
 everything after decoding runs in the JVM again.
 
-A file is decoded completely before any of its rows are emitted, so a file
-that fails part-way contributes only its ``corrupt_file`` marker.
+Rows are emitted only for files that are readable to their end, so a file that
+fails part-way contributes only its ``corrupt_file`` marker. A large workbook leaves
+in many batches.
 """
 
 from __future__ import annotations
 
+import itertools
 import posixpath
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pubsheets.session import ship_package
-from pubsheets.sources.xlsx import MAX_UNCOMPRESSED, decode_workbook
+from pubsheets.sources.xlsx import decode_workbook
 from pubsheets.specs import PRESETS, expected_sheets
 
 CELL = T.StructType([T.StructField("kind", T.StringType()), T.StructField("text", T.StringType())])
@@ -57,31 +59,18 @@ TARGET_TASK_BYTES = 32 * 1024 * 1024
 TASKS_PER_CORE = 4
 
 
-def _decoder(expected: dict[str, list[str]], max_uncompressed: int):
-    def run(batches):
-        buf: list[dict] = []
+def _decoder(expected: dict[str, list[str]]):
+    def rows(batches):
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                data = contents[i].as_py()
+            for path, data in zip(batch.column("path").to_pylist(), batch.column("content")):
                 sheets = expected.get(posixpath.basename(path), [])
-                rows = decode_workbook(data or b"", sheets, max_uncompressed)
-                for sheet, row_index, error, cells in rows:
-                    buf.append(
-                        {
-                            "path": path,
-                            "sheet": sheet,
-                            "row_index": row_index,
-                            "error": error,
-                            "cells": cells,
-                        }
-                    )
-                if len(buf) >= OUTPUT_BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(buf, schema=_ARROW_SCHEMA)
-                    buf = []
-        if buf:
-            yield pa.RecordBatch.from_pylist(buf, schema=_ARROW_SCHEMA)
+                for row in decode_workbook(data.as_py() or b"", sheets):
+                    yield dict(zip(_ARROW_SCHEMA.names, (path, *row)))
+
+    def run(batches):
+        decoded = rows(batches)
+        while part := list(itertools.islice(decoded, OUTPUT_BATCH_ROWS)):
+            yield pa.RecordBatch.from_pylist(part, schema=_ARROW_SCHEMA)
 
     return run
 
@@ -108,22 +97,25 @@ def decode_partitions(files: DataFrame) -> int:
 def decode_workbooks(
     files: DataFrame,
     specs=PRESETS,
-    max_uncompressed: int = MAX_UNCOMPRESSED,
     partitions: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Decode a DataFrame of (path, content) workbook files into sheet rows.
 
     Files named like a spec's workbook get a ``missing_sheet`` marker for each
     spec sheet they lack. ``partitions`` fixes the number of decoding tasks;
-    by default it is sized from the files (``decode_partitions``).
+    by default it is sized from the files (``decode_partitions``). Spreading files
+    over tasks shuffles their bytes; pass ``spread=False`` where the input is
+    already split well, as files read with ``read_workbook_files`` are.
     """
     ship_package(files.sparkSession)
     expected = expected_sheets(specs)
-    n = partitions or decode_partitions(files)
-    # An explicit count keeps adaptive execution from merging these partitions
-    # back together: the shuffle is small in bytes but carries heavy work.
-    narrow = files.select("path", "content").repartition(n, F.xxhash64("path"))
-    return narrow.mapInArrow(_decoder(expected, max_uncompressed), SHEET_ROWS_SCHEMA)
+    narrow = files.select("path", "content")
+    if spread:
+        # An explicit count keeps adaptive execution from merging these partitions
+        # back together, since each carries much more work than its bytes tell.
+        narrow = narrow.repartition(partitions or decode_partitions(files), F.xxhash64("path"))
+    return narrow.mapInArrow(_decoder(expected), SHEET_ROWS_SCHEMA)
 
 
 def read_workbook_files(spark: SparkSession, location: str, glob: str = "*.xlsx") -> DataFrame:

@@ -20,13 +20,15 @@ from __future__ import annotations
 
 import datetime as _dt
 import io
+import itertools
 import posixpath
 import re
 import zipfile
 import xml.etree.ElementTree as ET
 
-# Upper bound on the total uncompressed size of one workbook (zip-bomb guard).
-MAX_UNCOMPRESSED = 2 * 1024 * 1024 * 1024
+# Rows held while it is still open whether a workbook is readable to its end.
+# A workbook with more rows is read twice: once to find out, once to give them.
+HELD_ROWS = 20_000
 
 _DATE_BUILTIN = set(range(14, 23)) | {45, 46, 47}
 _XESC = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -45,7 +47,16 @@ def _local(tag: str) -> str:
 
 
 def unescape_x(s: str) -> str:
-    return _XESC.sub(lambda m: chr(int(m.group(1), 16)), s)
+    """Decode ``_xHHHH_`` escapes; surrogate pairs join, halves without a partner become U+FFFD."""
+    s = _XESC.sub(lambda m: chr(int(m.group(1), 16)), s)
+    if s.isascii():
+        return s
+    return s.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def iso_text(value: str) -> str:
+    """An ISO date cell as ``YYYY-MM-DDTHH:MM:SS``; a date alone is midnight."""
+    return value[:10] + (value[10:19] + "T00:00:00"[len(value[10:19]) :])
 
 
 def column_index(letters: str) -> int:
@@ -174,12 +185,15 @@ def _cell(c, v_tag, is_tag, shared, date_styles, date1904):
     if t == "e":
         return {"kind": "error", "text": v}
     if t == "d":
-        return {"kind": "datetime", "text": v[:19]}
+        return {"kind": "datetime", "text": iso_text(v.removesuffix("Z"))}
     if v == "":
         return None
     s = int(c.get("s", "0"))
     if s < len(date_styles) and date_styles[s]:
-        return {"kind": "datetime", "text": serial_to_text(v, date1904)}
+        try:
+            return {"kind": "datetime", "text": serial_to_text(v, date1904)}
+        except OverflowError:
+            pass  # no such date: the cell stays the number that it holds
     if "." in v or "e" in v or "E" in v:
         return {"kind": "float", "text": v}
     int(v)
@@ -187,7 +201,7 @@ def _cell(c, v_tag, is_tag, shared, date_styles, date1904):
 
 
 def _sheet_rows(z, part, shared, date_styles, date1904):
-    rows = []
+    """Yield (row_index, cells) of every row that has a cell."""
     last_row = -1
     row_tag = c_tag = v_tag = is_tag = None
     # Column letters -> zero-based index, memoised per sheet.
@@ -230,58 +244,58 @@ def _sheet_rows(z, part, shared, date_styles, date1904):
                 cells[col] = value
             el.clear()
             if cells:
-                rows.append((row_index, cells))
-    return rows
-
-
-def decode_workbook(
-    data: bytes,
-    expected_sheets: list[str] = (),
-    max_uncompressed: int = MAX_UNCOMPRESSED,
-) -> list[tuple]:
-    """All rows of one workbook as (sheet, row_index, error, cells) tuples.
-
-    Never raises for bad input: an unreadable file gives one corrupt_file row.
+                yield row_index, cells
+
+
+def _read_rows(data: bytes, expected_sheets):
+    """Yield the rows and markers of a workbook; raises where it cannot be read."""
+    z = zipfile.ZipFile(io.BytesIO(data))
+    wb_part = _workbook_part(z)
+    wb = _read_xml(z, wb_part)
+    rels_part = posixpath.join(posixpath.dirname(wb_part), "_rels", posixpath.basename(wb_part) + ".rels")
+    rels = _rels(z, rels_part)
+    kinds = {rel.get("Id"): rel.get("Type", "").rsplit("/", 1)[-1] for rel in _read_xml(z, rels_part)}
+    date1904 = False
+    sheets = []
+    for child in wb:
+        name = _local(child.tag)
+        if name == "workbookPr":
+            date1904 = child.get("date1904", "0").lower() in ("1", "true")
+        elif name == "sheets":
+            for sh in child:
+                rid = next(v for k, v in sh.attrib.items() if _local(k) == "id")
+                # Chart, dialog and macro sheets have no rows.
+                if kinds[rid] == "worksheet":
+                    sheets.append((sh.get("name"), rels[rid]))
+    parts = {kind: rels[rid] for rid, kind in kinds.items()}
+    shared = _shared_strings(z, parts.get("sharedStrings"))
+    date_styles = _date_styles(z, parts.get("styles"))
+    for sheet_name, part in sheets:
+        empty = True
+        for row_index, cells in _sheet_rows(z, part, shared, date_styles, date1904):
+            empty = False
+            yield sheet_name, row_index, None, cells
+        if empty:
+            yield sheet_name, None, "empty_sheet", None
+    present = {s for s, _ in sheets}
+    for s in expected_sheets:
+        if s not in present:
+            yield s, None, "missing_sheet", None
+
+
+def decode_workbook(data: bytes, expected_sheets: list[str] = (), held_rows: int = HELD_ROWS):
+    """Yield all rows of one workbook as (sheet, row_index, error, cells) tuples.
+
+    Never raises for bad input: an unreadable file gives one corrupt_file row and
+    no other. At most ``held_rows`` rows are in memory at a time.
     """
     try:
-        z = zipfile.ZipFile(io.BytesIO(data))
-        if sum(i.file_size for i in z.infolist()) > max_uncompressed:
-            raise CorruptWorkbook("uncompressed size over the limit")
-        wb_part = _workbook_part(z)
-        wb = _read_xml(z, wb_part)
-        rels_part = posixpath.join(posixpath.dirname(wb_part), "_rels", posixpath.basename(wb_part) + ".rels")
-        rels = _rels(z, rels_part)
-        date1904 = False
-        sheets = []
-        for child in wb:
-            name = _local(child.tag)
-            if name == "workbookPr":
-                date1904 = child.get("date1904", "0").lower() in ("1", "true")
-            elif name == "sheets":
-                for sh in child:
-                    rid = None
-                    for k, v in sh.attrib.items():
-                        if _local(k) == "id":
-                            rid = v
-                    sheets.append((sh.get("name"), rels[rid]))
-        rel_types = {}
-        for rel in _read_xml(z, rels_part):
-            rel_types[rel.get("Type", "").rsplit("/", 1)[-1]] = rels[rel.get("Id")]
-        shared_part = rel_types.get("sharedStrings")
-        styles_part = rel_types.get("styles")
-        shared = _shared_strings(z, shared_part)
-        date_styles = _date_styles(z, styles_part)
-        out = []
-        for sheet_name, part in sheets:
-            rows = _sheet_rows(z, part, shared, date_styles, date1904)
-            if not rows:
-                out.append((sheet_name, None, "empty_sheet", None))
-            for row_index, cells in rows:
-                out.append((sheet_name, row_index, None, cells))
-        present = {s for s, _ in sheets}
-        for s in expected_sheets:
-            if s not in present:
-                out.append((s, None, "missing_sheet", None))
-        return out
+        rows = _read_rows(data, expected_sheets)
+        held = list(itertools.islice(rows, held_rows))
+        longer = False
+        for _ in rows:
+            longer = True
     except Exception:
-        return [(None, None, "corrupt_file", None)]
+        yield None, None, "corrupt_file", None
+        return
+    yield from _read_rows(data, expected_sheets) if longer else held

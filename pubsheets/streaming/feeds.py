@@ -25,7 +25,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pubsheets.functions.html import first_link
 from pubsheets.functions.text import link_version
 from pubsheets.operators import sheets
-from pubsheets.operators.joins import join_lookup
 from pubsheets.plans import storage
 from pubsheets.session import scratch_path, ship_package
 from pubsheets.sources.tables import local_table, table_path
@@ -233,7 +232,7 @@ def _upsert_writer(root: str):
         gens = [(n, p) for n, p in storage.committed(spark, root, "gen") if n < batch_id]
         if gens:
             old = spark.read.parquet(gens[-1][1])
-            keep = join_lookup(old, batch.select("source"), "source", "left_anti")
+            keep = old.join(batch.select("source"), "source", "left_anti")
             new = keep.unionByName(batch)
         else:
             new = batch
@@ -313,7 +312,7 @@ def _clean_writer(stage_root: str, out_root: str, specs):
         emit = now
         if earlier:
             old = spark.read.parquet(*earlier)
-            emit = now.unionByName(join_lookup(old, new_headers, ["path", "sheet"], "left_semi"))
+            emit = now.unionByName(old.join(new_headers, ["path", "sheet"], "left_semi"))
         cleaned = sheets.cleaned_rows(emit, specs, bindings)
         cleaned.select("dataset", "path", "row_index", "values").write.mode("overwrite").parquet(
             storage.numbered(os.path.join(out_root, "_keys"), "batch", batch_id)

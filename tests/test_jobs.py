@@ -5,8 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from pubsheets.operators import sheets
+from pubsheets.operators import archive, sheets
 from pubsheets.plans import jobs, storage
+from pubsheets.sources.workbooks import decode_workbooks
 from pubsheets.specs import preset
 from xlsx_writer import workbook_bytes
 
@@ -89,3 +90,33 @@ def test_jsonl_round_trip_keeps_rows(spark, sf001):
         assert "\\/" not in r["line"] and ", " not in r["line"].replace('", "', "")
         got[tuple(obj[c] for c in spec.output_columns)] = r["n"]
     assert got == expected
+
+
+def test_an_emptied_file_loses_its_earlier_rows(spark, tmp_dir):
+    a, b = (f"/land/{x}/ruhsatli_ilaclar_listesi.xlsx" for x in "ab")
+    specs, out = (preset("licensed_products"),), f"{tmp_dir}/out"
+    jobs.run_clean_files(spark, files_frame(spark, [(a, lic_book(["1", "2"])), (b, lic_book(["3"]))]), out, specs)
+    st = jobs.run_clean_files(spark, files_frame(spark, [(a, lic_book([])), (b, b"broken")]), out, specs)
+    assert {r["path"]: (r["status"], r["row_count"]) for r in st.collect()} == {a: ("ok", 0), b: ("error", None)}
+    assert [x["barkod"] for x in read_lines(f"{out}/ruhsatli_urunler")] == ["3"]
+    assert spark.read.json(f"{out}/ruhsatli_urunler").count() == 1
+
+
+def test_forced_text_reports_codes_only(spark):
+    price = {1: ["İLAÇ ADI", "GERÇEK KAYNAK FİYAT"], 2: ["x", 20.5]}
+    files = files_frame(spark, [
+        ("/l/ilac_fiyat_listesi.xlsx", workbook_bytes([("REFERANS BAZLI İLAÇ LİSTESİ", price)])),
+        ("/l/ruhsatli_ilaclar_listesi.xlsx", lic_book([8690000000017, "007"]))])
+    cleaned = sheets.cleaned_rows(decode_workbooks(files))
+    assert [tuple(r) for r in archive.force_text(cleaned).collect()] == [
+        ("licensed_products", "/l/ruhsatli_ilaclar_listesi.xlsx", 6, "barkod", "8690000000017")]
+
+
+def test_quarantine_keeps_the_content_of_bad_files(spark, tmp_dir):
+    rows = [("/l/1/ruhsatli_ilaclar_listesi.xlsx", "s", "v1", 1, b"broken"),
+            ("/l/2/ruhsatli_ilaclar_listesi.xlsx", "s", "v2", 1, lic_book(["1"])),
+            ("/l/3/other.xlsx", "s", "v3", 1, b"?")]
+    spark.createDataFrame(rows, "path string, source string, version string, length long, content binary").write.parquet(
+        f"{tmp_dir}/landed_workbooks.parquet")
+    got = {r["path"]: r["reasons"] for r in jobs.quarantine_bad_files(spark, tmp_dir).collect()}
+    assert got == {rows[0][0]: ["error"], rows[2][0]: ["unknown_workbook"]}

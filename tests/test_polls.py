@@ -119,3 +119,15 @@ def test_replay_runs_carry_state(spark):
     assert [(r["status"], r["version"], r["previous"]) for r in got] == [
         ("updated", "b.xlsx", ""), ("failed", None, "b.xlsx"), ("unchanged", "b.xlsx", "b.xlsx"),
         ("updated", "a.xlsx", "b.xlsx")]
+
+
+def test_a_source_seen_exactly_seven_days_before_the_end_is_not_stale(spark):
+    day = lambda d, s=0: dt.datetime(2024, 3, d, 12, 0, s)
+    log = spark.createDataFrame(
+        [(1, "a", day(3), "x.xlsx", None), (2, "b", day(2, 59), "x.xlsx", None), (3, "c", day(10), "x.xlsx", None)],
+        "poll_id long, source string, observed_at timestamp_ntz, href string, error string")
+    sources = spark.createDataFrame([("a",), ("b",), ("c",), ("never",)], "source string")
+    got = {r["source"]: r["stale"] for r in polls.stale_sources(sources, log).collect()}
+    assert got == {"a": False, "b": True, "c": False, "never": True}
+    none = {r["source"]: r["stale"] for r in polls.stale_sources(sources, log.limit(0)).collect()}
+    assert set(none.values()) == {True}

@@ -105,3 +105,10 @@ def test_resolve_url_forms(spark):
     df = spark.createDataFrame([(h, page) for h, _ in cases], "href string, page string")
     got = [r[0] for r in df.select(R.resolve_url("href", "page")).collect()]
     assert got == [u for _, u in cases]
+
+
+def test_relative_link_on_a_page_without_a_path(spark):
+    df = spark.createDataFrame([("a.xlsx", "https://example.com"), ("a.xlsx", "https://example.com?x=/y/"),
+                                ("a.xlsx", "https://example.com/d/p")], "href string, page string")
+    got = [r[0] for r in df.select(R.resolve_url("href", "page")).collect()]
+    assert got == ["https://example.com/a.xlsx", "https://example.com/a.xlsx", "https://example.com/d/a.xlsx"]

@@ -112,3 +112,19 @@ def test_first_links_dedupes_and_flags_failures(spark):
     got = {r["seq"]: (r["ok"], r["version"]) for r in first_links(df).collect()}
     assert got == {1: (True, "a.xlsx"), 2: (False, None), 3: (False, None), 4: (False, None),
                    5: (False, None)}
+
+
+def test_links_beside_scripts_quotes_and_in_huge_tags(spark):
+    pages = {
+        '<script>var s="<!--";</script><a href="/f/a.xlsx">': "/f/a.xlsx",
+        "<!-- <script> --><a href='/f/b.xlsx'><!-- </script> -->": "/f/b.xlsx",
+        '<a title="was href=/old.xlsx" href="/f/new.xlsx">': "/f/new.xlsx",
+        "<a href=/f/a'b.xlsx>": "/f/a'b.xlsx",
+        '<a title="a > b" href=/f/c.xlsx >': "/f/c.xlsx",
+        "<a " + "x" * 1_000_000 + " href=/f/d.xlsx>": "/f/d.xlsx",
+        "<a " + "k=1 " * 100_000 + " href=/f/e.xlsx>": "/f/e.xlsx",
+        "<a href=/f/f.xlsx": None,
+    }
+    df = spark.createDataFrame([(h,) for h in pages], "html string")
+    got = {r[0]: r[1] for r in df.select("html", first_link("html")).collect()}
+    assert got == pages

@@ -3,9 +3,10 @@
 import io
 import zipfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pubsheets.sources.workbooks import decode_workbooks
+from pubsheets.sources.workbooks import _decoder, decode_workbooks
 from pubsheets.sources.xlsx import decode_workbook
 from xlsx_writer import MAIN, workbook_bytes
 
@@ -23,7 +24,7 @@ def test_kinds_gaps_and_dates():
         2: ["a", None, 12, 1.5, True, ("error", "#N/A"), ("date", 43832)],
         3: [None, None, "x"],
     })])
-    rows = decode_workbook(data, ["S"])
+    rows = list(decode_workbook(data, ["S"]))
     assert [r[1] for r in rows] == [0, 2, 3]
     c = cells(rows, "S", 2)
     assert c[0] == {"kind": "string", "text": "a"}
@@ -68,11 +69,11 @@ def test_inline_rich_escaped_and_formula_cells():
 
 
 def test_markers_for_corrupt_missing_and_empty():
-    assert decode_workbook(b"not a zip", ["A"]) == [(None, None, "corrupt_file", None)]
+    assert list(decode_workbook(b"not a zip", ["A"])) == [(None, None, "corrupt_file", None)]
     good = workbook_bytes([("A", {0: ["h"]}), ("E", {})])
     truncated = good[: len(good) // 2]
-    assert decode_workbook(truncated, ["A"]) == [(None, None, "corrupt_file", None)]
-    rows = decode_workbook(good, ["A", "B "])
+    assert list(decode_workbook(truncated, ["A"])) == [(None, None, "corrupt_file", None)]
+    rows = list(decode_workbook(good, ["A", "B "]))
     assert ("E", None, "empty_sheet", None) in rows
     assert ("B ", None, "missing_sheet", None) in rows
     assert ("A", 0, None, [{"kind": "string", "text": "h"}]) in rows
@@ -123,12 +124,12 @@ def test_prefixed_and_unqualified_sheet_xml():
                 "</x:sheetData></x:worksheet>")
     bare = ('<worksheet><sheetData><row r="3"><c r="A3"><v>1.25</v></c>'
             '<c r="AA3" t="inlineStr"><is><r><t>q</t></r></is></c></row></sheetData></worksheet>')
-    rows = decode_workbook(_with_part(base, "xl/worksheets/sheet1.xml", prefixed), [])
+    rows = list(decode_workbook(_with_part(base, "xl/worksheets/sheet1.xml", prefixed), []))
     assert rows == [
         ("S", 0, None, [None, {"kind": "string", "text": "p"}]),
         ("S", 1, None, [{"kind": "int", "text": "7"}]),
     ]
-    rows = decode_workbook(_with_part(base, "xl/worksheets/sheet1.xml", bare), [])
+    rows = list(decode_workbook(_with_part(base, "xl/worksheets/sheet1.xml", bare), []))
     assert len(rows) == 1 and rows[0][1] == 2
     c = rows[0][3]
     assert c[0] == {"kind": "float", "text": "1.25"}
@@ -142,3 +143,35 @@ def test_decoding_spreads_files_over_tasks(spark):
     assert out.rdd.getNumPartitions() == 8
     got = sorted((r["path"], r["cells"][0]["text"]) for r in out.collect())
     assert got == sorted((p, str(i)) for i, (p, _) in enumerate(files))
+
+
+def test_odd_cells_do_not_spoil_a_workbook():
+    data = workbook_bytes([("S", {0: [
+        "_xD83D__xDE00_", "a_xD83D_b", ("date", 99999999),
+        ("raw", '<c r="{ref}" t="d"><v>2020-01-02</v></c>'),
+        ("raw", '<c r="{ref}" t="d"><v>2020-01-02T10:30Z</v></c>'),
+    ]})])
+    assert cells(decode_workbook(data, []), "S", 0) == [
+        {"kind": "string", "text": "\U0001F600"},
+        {"kind": "string", "text": "a�b"},
+        {"kind": "int", "text": "99999999"},
+        {"kind": "datetime", "text": "2020-01-02T00:00:00"},
+        {"kind": "datetime", "text": "2020-01-02T10:30:00"},
+    ]
+
+
+def test_chart_sheets_are_no_worksheets():
+    book = workbook_bytes([("A", {0: ["h"]}), ("Chart", {})])
+    rels = zipfile.ZipFile(io.BytesIO(book)).read("xl/_rels/workbook.xml.rels").decode()
+    head, tail = rels.rsplit("/worksheet", 1)
+    rows = list(decode_workbook(_with_part(book, "xl/_rels/workbook.xml.rels", head + "/chartsheet" + tail), ["Chart"]))
+    assert rows == [("A", 0, None, [{"kind": "string", "text": "h"}]), ("Chart", None, "missing_sheet", None)]
+
+
+def test_large_workbook_is_read_twice_and_leaves_in_batches(spark):
+    book = workbook_bytes([("S", {i: [i] for i in range(20000)})])
+    assert len(list(decode_workbook(book, [], held_rows=7))) == 20000
+    broken = _with_part(book, "xl/worksheets/sheet1.xml", zipfile.ZipFile(io.BytesIO(book)).read("xl/worksheets/sheet1.xml")[:-20])
+    assert list(decode_workbook(broken, [], held_rows=7)) == [(None, None, "corrupt_file", None)]
+    batch = pa.RecordBatch.from_pylist([{"path": "/x.xlsx", "content": book}])
+    assert [b.num_rows for b in _decoder({})([batch])] == [8192, 8192, 3616]
