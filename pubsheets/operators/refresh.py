@@ -20,7 +20,7 @@ aggregated ``max_by`` before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubsheets.functions.text import last_segment, link_version, stored_version
@@ -269,3 +269,38 @@ def poll_page_disagreement(polls: DataFrame, pages: DataFrame) -> DataFrame:
     return j.filter(F.col("poll_version") != F.col("page_version")).select(
         "source", "day", "poll_version", "page_version"
     )
+
+
+def refresh_history(pages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Daily refresh runs replayed over captured pages, with state carried from run to run.
+
+    A run uses a source's last capture of the day. A version that has landed before
+    the day ends is the state after the run, whether it was new or not; any other
+    outcome keeps the state. So the state before a run is the last such version, and
+    the path is that of the last run that updated. The windows hold one row per
+    source and day.
+    """
+    seen = first_links(pages).withColumn("run_date", F.to_date("observed_at"))
+    last = seen.groupBy("source", "run_date").agg(
+        F.max_by(F.struct("ok", "version"), F.struct("observed_at", "seq")).alias("p")
+    ).select("source", "run_date", F.col("p.ok").alias("ok"), F.when(F.col("p.ok"), F.col("p.version")).alias("version"))
+    files = landed.select("source", "version", "landed_at", F.col("path").alias("landed_path"))
+    arrived = last.join(files, ["source", "version"]).filter(F.to_date("landed_at") <= F.col("run_date"))
+    arrived = arrived.groupBy("source", "run_date").agg(
+        F.max_by("landed_path", F.struct("landed_at", "landed_path")).alias("landed_path"))
+    runs = last.join(arrived, ["source", "run_date"], "left")
+    days = Window.partitionBy("source").orderBy("run_date")
+    state = F.when(F.col("landed_path").isNotNull(), F.col("version"))
+    before = F.last(state, ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("previous", F.coalesce(before, F.lit("")))
+    status = (
+        F.when(~F.col("ok"), "no_link")
+        .when(F.col("version") == F.col("previous"), "unchanged")
+        .when(F.col("landed_path").isNotNull(), "updated")
+        .otherwise("not_arrived")
+    )
+    runs = runs.withColumn("status", status)
+    updated = F.when(F.col("status") == "updated", F.col("landed_path"))
+    path = F.last(updated, ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, 0))
+    return runs.select("run_date", "source", "status", "version", "previous", path.alias("path"),
+                       F.col("status").isin("updated", "unchanged").alias("success"))

@@ -279,6 +279,18 @@ def replay_refresh_runs(spark: SparkSession, folder: str) -> DataFrame:
     return runs
 
 
+def refresh_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay daily refreshes over captured pages; writes the statuses and the state after the last run."""
+    pages, files = _tables(spark, folder, "listing_pages", "landed_workbooks")
+    root = scratch_path(spark, "refresh_history")
+    R.refresh_history(pages, files).write.parquet(os.path.join(root, "status"))
+    runs = spark.read.parquet(os.path.join(root, "status"))
+    after = F.when(F.col("status") == "updated", F.col("version")).otherwise(F.col("previous"))
+    state = runs.groupBy("source").agg(F.max_by(F.struct(after.alias("version"), "path"), "run_date").alias("s"))
+    state.select("source", "s.*").write.parquet(os.path.join(root, "state"))
+    return runs
+
+
 def write_archive_dataset(spark: SparkSession, folder: str, name: str, out_dir: str) -> DataFrame:
     """Clean one dataset from the archive and write it as JSON Lines; returns its rows with path and row_index."""
     (rows,) = _tables(spark, folder, "sheet_rows")

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from pubsheets.operators import refresh as R
+from pubsheets.operators.pages import first_links
 from pubsheets.plans import jobs
 
 T0 = dt.datetime(2024, 5, 1)
@@ -112,3 +113,32 @@ def test_relative_link_on_a_page_without_a_path(spark):
                                 ("a.xlsx", "https://example.com/d/p")], "href string, page string")
     got = [r[0] for r in df.select(R.resolve_url("href", "page")).collect()]
     assert got == ["https://example.com/a.xlsx", "https://example.com/a.xlsx", "https://example.com/d/a.xlsx"]
+
+
+def test_refresh_history_equals_a_replay_run_by_run(spark, sf001):
+    """A loop over days that keeps state in a dictionary gives the same rows."""
+    pages = spark.read.parquet(f"{sf001}/listing_pages.parquet")
+    landed = spark.read.parquet(f"{sf001}/landed_workbooks.parquet").select("source", "version", "landed_at", "path")
+    files, last = {}, {}
+    for s, v, at, path in landed.collect():
+        files.setdefault((s, v), []).append((at, path))
+    for r in first_links(pages).collect():
+        key = r["observed_at"].date(), r["source"]
+        last[key] = max(last.get(key, (dt.datetime.min, 0, None)), (r["observed_at"], r["seq"], r["version"] if r["ok"] else None))
+    state, want = {}, set()
+    for (day, s), (_, _, version) in sorted(last.items()):
+        previous, path = state.get(s, ("", None))
+        there = [f for f in files.get((s, version), []) if f[0] < dt.datetime.combine(day + dt.timedelta(1), dt.time())]
+        if version is None:
+            status = "no_link"
+        elif version == previous:
+            status = "unchanged"
+        elif there:
+            status, path = "updated", max(there)[1]
+            state[s] = version, path
+        else:
+            status = "not_arrived"
+        want.add((day, s, status, version, previous, path, status in ("updated", "unchanged")))
+    got = [tuple(r) for r in R.refresh_history(pages, landed).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert {w[2] for w in want} == {"no_link", "unchanged", "updated", "not_arrived"}
