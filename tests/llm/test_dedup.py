@@ -124,3 +124,14 @@ def test_repeated_passages_are_found_and_others_are_not(spark):
         assert min(len(own), len(other)) >= 50 and r["similarity"] >= 0.8
         # Texts around the passage can happen to agree by a word.
         assert 50 in (r["doc_id"], r["match_id"]) or own == other and passage in " ".join(own) and len(own) < 75
+
+
+def test_passages_together_in_one_text_and_apart_in_the_other_are_found_both_ways():
+    whole = prose(70, 300).split()
+    apart = whole[:150] + prose(71, 60).split() + whole[150:]
+    one, two = " ".join(whole).encode(), " ".join(apart).encode()
+    spans = lambda found, side: sorted((f[side + "start"], f[side + "end"]) for f in found)
+    for found, together, split in ((repeated_passages.compare(one, two), "", "other_"), (repeated_passages.compare(two, one), "other_", "")):
+        # Words around a passage can agree by chance.
+        assert np.allclose(spans(found, together), [(0, 150), (150, 300)], atol=3)
+        assert np.allclose(spans(found, split), [(0, 150), (210, 360)], atol=3)
