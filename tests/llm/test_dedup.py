@@ -1,6 +1,7 @@
 """Exact, near and passage duplicates against brute force."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -135,3 +136,21 @@ def test_passages_together_in_one_text_and_apart_in_the_other_are_found_both_way
         # Words around a passage can agree by chance.
         assert np.allclose(spans(found, together), [(0, 150), (150, 300)], atol=3)
         assert np.allclose(spans(found, split), [(0, 150), (210, 360)], atol=3)
+
+
+def test_edited_copies_of_short_passages_are_found(spark):
+    r, rows, edited = random.Random(4), [], set()
+    shingles = lambda w: set(zip(*[w[k:] for k in range(5)]))
+    for k in range(1500):
+        words = prose(1000 + k, r.randint(52, 75)).split()
+        copy = list(words)
+        for n in range(r.randint(1, 4)):
+            at = r.randrange(8, len(copy) - 8)
+            copy[at : at + r.randint(0, 1)] = [f"edit{k}x{n}"]
+        a, b = shingles(words), shingles(copy)
+        if 0.8 <= len(a & b) / len(a | b) < 0.9:
+            rows += [(2 * k, " ".join(words), "en", "a"), (2 * k + 1, " ".join(copy), "en", "a")]
+            edited.add(k)
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = {r["doc_id"] // 2 for r in got if r["doc_id"] // 2 == r["match_id"] // 2}
+    assert len(edited) > 300 and found == edited
