@@ -154,3 +154,12 @@ def test_edited_copies_of_short_passages_are_found(spark):
     got = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     found = {r["doc_id"] // 2 for r in got if r["doc_id"] // 2 == r["match_id"] // 2}
     assert len(edited) > 300 and found == edited
+
+
+def test_every_place_of_a_passage_in_one_document_is_reported(spark):
+    passage = prose(80, 70)
+    rows = [(1, f"{passage} {prose(81, 200)} {passage} {prose(82, 90)} {passage}", "en", "a"), (2, f"{prose(83, 60)} {passage}", "en", "a"),
+            (3, f"{passage} {prose(84, 60)}", "en", "a")]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    places = {r["start"] // 10 for r in got if r["doc_id"] == 1} | {r["match_start"] // 10 for r in got if r["match_id"] == 1}
+    assert places == {0, 27, 43}
