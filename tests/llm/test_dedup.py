@@ -163,3 +163,10 @@ def test_every_place_of_a_passage_in_one_document_is_reported(spark):
     got = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     places = {r["start"] // 10 for r in got if r["doc_id"] == 1} | {r["match_start"] // 10 for r in got if r["match_id"] == 1}
     assert places == {0, 27, 43}
+
+
+def test_passages_in_any_text_of_a_repeated_id_are_found(spark):
+    passage = prose(90, 70)
+    rows = [(1, f"{passage} {prose(91, 60)}", "en", "a"), (1, "zz " * 200, "en", "a"), (1, f"a {passage}", "en", "a"), (2, f"b {passage}", "en", "a")]
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert got and all({r["doc_id"], r["match_id"]} == {1, 2} for r in got)
