@@ -3,9 +3,9 @@
 The patterns find e-mail addresses, IPv4 addresses, payment cards and phone numbers.
 The tagger, a bidirectional LSTM with a CRF, adds what they miss: other ways of
 writing these, IPv6 addresses, and secrets such as keys, tokens and passwords. It is
-trained on generated examples with labelled spans. All kinds that it knows contain a
-digit or an at sign, so it reads every place of a text that has one, with context on
-both sides, and no other. What it finds never removes or changes a pattern's span.
+trained on generated examples with labelled spans. It reads every text in full, since
+spelled-out addresses and passwords need neither a digit nor an at sign. What it finds
+never removes or changes a pattern's span.
 
 Null and empty texts have no personal data. Positions count code points, ends are
 exclusive.
@@ -29,15 +29,18 @@ from pubsheets.session import ship_package
 from pubsheets.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-EXAMPLES = 2500
-CONTEXT = 20
-TRIGGER = re.compile(r"[^\s]*[0-9@]\S*")
+EXAMPLES = 4000
+# Characters that the tagger takes at once, to bound its memory; a longer text is taken whole.
+CHARACTERS_AT_ONCE = 1 << 18
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A run of digits that fails from its start fails from within, so only starts are tried.
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+SPELLED_OUT = re.compile(r"(?<![\w.+-])[\w.+-]++ ?(\bat\b|\[at\]|\(at\)) ?[\w.-]+( ?(\bdot\b|\[dot\]|\(dot\)) ?[\w.-]*\w)+")
+# Without a digit, a secret looks like any word but for the name before it.
+NAMED = re.compile(r"(password|passwd|pwd|secret|token|key)[\"']?\s?[:=]\s?[\"']?$", re.IGNORECASE)
 Span = tuple[str, int, int]
 
 
@@ -88,10 +91,16 @@ def example(r: random.Random) -> tuple[str, list[Span]]:
         gap = pick(["", "", " ", "-", "."])
         return gap.join(digits[i : i + 4] for i in (0, 4, 8, 12))
 
+    def spelled_out() -> tuple[str, str, str, str]:
+        left, right = pick([("", ""), ("[", "]"), ("(", ")")])
+        user = name() + pick(["", number(1), "." + name(), "_" + name()])
+        host = name() + pick(["", "", f" {left}dot{right} {name()}"])
+        return "email", "", f"{user} {left}at{right} {host} {left}dot{right} {pick(['com', 'org', 'net', 'de', 'example.org'])}", ""
+
     # (kind, text before, value, text after); no kind marks text that only looks alike.
     makers = (
         lambda: ("email", "", f"{name()}{pick(['', '.', '_'])}{pick([name(), number(2)])}@{name()}{pick(['', number(1)])}.{pick(['com', 'org', 'de', 'example.com'])}", ""),
-        lambda: ("email", "", f"{name()}{number(1)}{pick([' at ', ' [at] ', ' (at) '])}{name()}{pick([' dot ', ' [dot] '])}{pick(['com', 'org', 'net'])}", ""),
+        spelled_out, spelled_out,
         lambda: ("ip", "", ".".join(str(r.randint(0, 255)) for _ in range(4)), ""),
         lambda: ("ip", "", ":".join(code("abcdef", 4) for _ in range(8)), ""),
         lambda: ("card", "", card(), ""),
@@ -101,6 +110,10 @@ def example(r: random.Random) -> tuple[str, list[Span]]:
         lambda: ("secret", "", "AKIA" + code("ABCDEFGHIJKLMNOPQRSTUVWXYZ", 16), ""),
         lambda: ("secret", pick(["token", "key", "secret", "api_key"]) + pick([' = "', '="', ': "']), code("abcdef", pick([32, 40])), '"'),
         lambda: ("secret", pick(["password", "passwd", "pwd"]) + pick(["=", ": ", " = "]), code("abcdefghijkmnpqrstuvwxyz" if r.random() < 0.3 else "abcdef", r.randint(10, 24)), ""),
+        lambda: ("secret", pick(["password", "passwd", "pwd"]) + pick(["=", ": ", " = "]), pick("-_.").join(name() for _ in range(r.randint(2, 4))), ""),
+        lambda: ("", "", f"{word()} {pick(['at', 'dot', 'password', 'key', 'token', 'secret'])} {word()} {word()}", pick(["", ".", ","])),
+        lambda: ("", "", f"{word().capitalize()}{pick([': ', ' - ', '-', ', ', '. ', chr(10)])}{word()} {word()}-{word()}", pick(["", ".", ")"])),
+        lambda: ("", "", " ".join(pick([word(), word(), word().capitalize()]) for _ in range(r.randint(3, 8))), pick(["", ".", ","])),
         lambda: ("", "", f"{r.randint(0, 20)}.{r.randint(0, 20)}{pick(['', '.', '.1'])}", ""),
         lambda: ("", "", number(r.randint(1, 9)), pick(["", ".", ",", "%", " km"])),
         lambda: ("", "", f"{r.randint(1900, 2040)}-{r.randint(1, 12):02}-{r.randint(1, 31):02}", ""),
@@ -132,37 +145,37 @@ def trained_tagger(examples: int = EXAMPLES, epochs: int = 7, seed: int = 5) ->
     return tagger
 
 
-def places(text: str) -> list[tuple[int, int]]:
-    """Stretches around every word with a digit or an at sign, joined where they meet."""
-    out: list[tuple[int, int]] = []
-    for m in TRIGGER.finditer(text):
-        lo, hi = max(0, m.start() - CONTEXT), min(len(text), m.end() + CONTEXT)
-        if out and lo <= out[-1][1]:
-            out[-1] = out[-1][0], hi
-        else:
-            out.append((lo, hi))
-    return out
-
-
-def _plausible(kind: str, value: str) -> bool:
-    """Leave out what cannot be of the kind that the tagger takes it for."""
+def _plausible(text: str, kind: str, start: int, end: int) -> Span | None:
+    """The span without what cannot belong to its kind; none if nothing is left."""
+    value = text[start:end]
+    if kind == "email" and "@" not in value:
+        m = SPELLED_OUT.search(value)
+        return m and (kind, start + m.start(), start + m.end())
     digits = _digits(value)
-    if "\n" in value or kind == "email" and not re.search(r"@|\bat\b", value):
-        return False
+    fits = len(value) >= 7 and "\n" not in value
     if kind == "card":
-        return 13 <= len(digits) <= 19 and luhn(digits)
-    return len(value) >= 7 and bool(digits or "@" in value) and (kind != "phone" or 7 <= len(digits) <= 15)
+        fits = fits and 13 <= len(digits) <= 19 and luhn(digits)
+    elif kind == "phone":
+        fits = fits and 7 <= len(digits) <= 15
+    elif kind == "ip":
+        fits = fits and bool(digits or ":" in value)
+    elif kind == "secret":
+        fits = fits and bool(digits or "@" in value or NAMED.search(text, max(0, start - 20), start))
+    return (kind, start, end) if fits else None
 
 
 def added_spans(tagger: Tagger, texts: list[str], known: list[list[Span]]) -> list[list[Span]]:
     """What the tagger finds beside the known spans of each text."""
-    where = [(k, lo, hi) for k, t in enumerate(texts) for lo, hi in places(t)]
     out: list[list[Span]] = [[] for _ in texts]
-    for (k, lo, _), spans in zip(where, tagger.find([texts[k][lo:hi] for k, lo, hi in where])):
-        for kind, start, end in spans:
-            start, end = lo + start, lo + end
-            if _plausible(kind, texts[k][start:end]) and all(end <= a or b <= start for _, a, b in known[k]):
-                out[k].append((kind, start, end))
+    lo = size = 0
+    for hi, text in enumerate(texts, 1):
+        size += len(text)
+        if size < CHARACTERS_AT_ONCE and hi < len(texts):
+            continue
+        for k, spans in enumerate(tagger.find(texts[lo:hi]), lo):
+            likely = filter(None, (_plausible(texts[k], *s) for s in spans))
+            out[k] = [s for s in likely if all(s[2] <= a or b <= s[1] for _, a, b in known[k])]
+        lo, size = hi, 0
     return out
 
 

@@ -120,6 +120,15 @@ def test_patterns_and_tagger_find_personal_data(spark):
     assert rows[2]["patterns"] == rows[2]["added"] == []
 
 
+def test_tagger_finds_addresses_and_passwords_without_digits():
+    # Addresses and passwords are made up for the test.
+    values = ["jane.doe [at] mail [dot] com", "anna7 [at] hospital [dot] example.org", "correct-horse-battery"]
+    around = "The garden was quiet in winter and the letter lay at the window. " * 3
+    texts = [f"{around}{before}{v} {around}" for before, v in zip(("Write to ", "Write to ", "password: "), values)]
+    found = personal_data.added_spans(personal_data.trained_tagger(), texts, [[]] * 3)
+    assert [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, found)] == [[v] for v in values]
+
+
 def test_globs_equal_regular_expressions_and_host_rules(spark):
     r = random.Random(5)
     globs = ["*.a/**", "**b/*", ".a*b", "**", "*", "a**b*a", "/**/", ""]
