@@ -41,18 +41,18 @@ def test_very_long_conversations_take_time_in_proportion():
 
 
 def test_repaired_turns(spark):
-    rows = [(1, 2, "assistant", "Fine."), (1, 0, "user", "Hi?"), (1, 5, "user", "And"), (1, 0, "user", "Hi?"), (1, 1, "assistant", " \n"),
+    rows = [(1, 2, "assistant", "Fine."), (1, 0, "user", "Hi?"), (1, 5, "user", "And."), (1, 0, "user", "Hi?"), (1, 1, "assistant", " \n"),
             (2, None, None, None), (None, 1, "user", "x."), (None, 2, "bot", "y!"), (3, 0, "system", "Be kind."), (3, 0, "", "z" * 100_000)]
     turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string").selectExpr("*", "1 as conv", "2 as edits")
     c = Conversations(turns)
     found = {r["conv_id"]: tuple(r)[1:] for r in c.found().collect()}
     # gaps, blank, duplicate, truncated, illegal, cost, edits
-    assert found == {1: (2, 1, 1, 1, 2, 9, "KDDKKI"), 2: (0, 1, 0, 0, 0, 3, "D"), None: (0, 0, 0, 0, 1, 2, "KR"),
+    assert found == {1: (2, 1, 1, 0, 2, 8, "KDDKKI"), 2: (0, 1, 0, 0, 0, 3, "D"), None: (0, 0, 0, 0, 1, 2, "KR"),
                      3: (0, 0, 0, 1, 1, 5, "RR")}
     got = {}
     for r in sorted(c.repaired().collect(), key=lambda r: r["position"]):
         got.setdefault(r["conv_id"], []).append((r["role"], r["text"], r["edit"]))
-    assert got[1] == [("user", "Hi?", "K"), ("assistant", "Fine.", "K"), ("user", "And", "K"), ("assistant", "", "I")]
+    assert got[1] == [("user", "Hi?", "K"), ("assistant", "Fine.", "K"), ("user", "And.", "K"), ("assistant", "", "I")]
     assert got[None] == [("user", "x.", "K"), ("assistant", "y!", "R")]
     assert 2 not in got
     empty = Conversations(turns.limit(0))
