@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from pubsheets.functions.text import last_segment
 from pubsheets.operators import refresh as R
-from pubsheets.operators import landed, polls, sheets
+from pubsheets.operators import landed, polls, records, sheets
 from pubsheets.plans import storage
 from pubsheets.session import ensure_checkpoint_dir, scratch_path, stage_table
 from pubsheets.sources.tables import local_table, read_table
-from pubsheets.sources.workbooks import decode_workbooks, sheet_rows_of
+from pubsheets.sources.workbooks import decode_workbooks, read_workbook_files, sheet_rows_of
 from pubsheets.specs import PRESETS, preset
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
@@ -49,14 +49,18 @@ def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.json(path)
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Lines of text (``value``) by ``file``; the files present in ``lines`` are replaced."""
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").text(path)
+
+
 def clear_output(files: DataFrame, path: str) -> None:
     """Replace the lines of files that have no rows any more.
 
     Each gets a single blank line, which readers of JSON Lines skip: a partition
     without a line would keep its earlier output.
     """
-    blank = files.select(file_id().alias("file"), F.lit("").alias("value"))
-    blank.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").text(path)
+    write_lines(files.select(file_id().alias("file"), F.lit("").alias("value")), path)
 
 
 # --- ingestion ---------------------------------------------------------------
@@ -93,18 +97,35 @@ def run_clean(
     rows: DataFrame,
     out_dir: str,
     specs=PRESETS,
+    typed: bool = False,
+    report_skipped: bool = False,
 ) -> DataFrame:
     """Validate, then write every preset dataset and the load status table.
 
     ``rows`` are decoded sheet rows (read from a table or staged), read
     several times: header bindings, file checks and body rows. Bindings,
     cleaned rows and statuses are staged as Parquet in the checkpoint folder,
-    so each is computed once and later reads prune columns.
+    so each is computed once; cleaned rows lie there by dataset, so that writing a
+    dataset reads its own rows only.
+
+    Values are written as text, or with ``typed`` as numbers, booleans and times where a
+    file's column holds nothing else. ``report_skipped`` adds a status for presets
+    without a file.
     """
+    return _clean(spark, rows, out_dir, specs, typed, report_skipped)[0]
+
+
+def _clean(spark, rows, out_dir, specs, typed, report_skipped) -> tuple[DataFrame, DataFrame]:
+    """``run_clean``, which also gives the cleaned rows: dataset, path, row_index, and values or, if typed, line."""
     ensure_checkpoint_dir(spark)
     bindings = stage_table(sheets.header_bindings(rows, specs), "bindings")
-    cleaned = stage_table(sheets.cleaned_rows(rows, specs, bindings), "cleaned")
-    status = stage_table(sheets.load_status(rows, specs, cleaned, bindings=bindings), "status")
+    cleaned = sheets.cleaned_rows(rows, specs, bindings).select("dataset", "path", "row_index", "values", "kinds")
+    if typed:
+        # Written before, since the types need one pass over the values and the lines another.
+        cleaned = records.typed_records(stage_table(cleaned, "values"), specs=specs).drop("values")
+    cleaned = stage_table(cleaned.drop("kinds"), "cleaned", "dataset")
+    status = sheets.load_status(rows, specs, cleaned, bindings=bindings)
+    status = stage_table(with_skipped(status, specs) if report_skipped else status, "status")
     ok = status.filter("status = 'ok'")
     # One row per dataset at most.
     sizes = {r["dataset"]: r for r in ok.groupBy("dataset").agg(
@@ -114,15 +135,19 @@ def run_clean(
             continue
         out = os.path.join(out_dir, spec.output_name or spec.name)
         if sizes[spec.name]["most"]:
-            d = sheets.dataset_frame(cleaned, spec)
-            write_jsonl(d.select(file_id().alias("file"), *spec.output_columns), out, ["file"])
+            if typed:
+                lines = cleaned.filter(F.col("dataset") == spec.name)
+                write_lines(lines.select(file_id().alias("file"), F.col("line").alias("value")), out)
+            else:
+                d = sheets.dataset_frame(cleaned, spec)
+                write_jsonl(d.select(file_id().alias("file"), *spec.output_columns), out, ["file"])
         if not sizes[spec.name]["least"]:
             clear_output(ok.filter((F.col("dataset") == spec.name) & (F.col("row_count") == 0)), out)
     status.write.mode("overwrite").parquet(os.path.join(out_dir, "_load_status"))
     sheets.load_summary(status).write.mode("overwrite").parquet(
         os.path.join(out_dir, "_load_summary")
     )
-    return spark.read.parquet(os.path.join(out_dir, "_load_status"))
+    return spark.read.parquet(os.path.join(out_dir, "_load_status")), cleaned
 
 
 def with_skipped(status: DataFrame, specs=PRESETS) -> DataFrame:
@@ -142,13 +167,28 @@ def with_skipped(status: DataFrame, specs=PRESETS) -> DataFrame:
 
 
 def run_clean_files(
-    spark: SparkSession, files: DataFrame, out_dir: str, specs=PRESETS
+    spark: SparkSession, files: DataFrame, out_dir: str, specs=PRESETS, report_skipped: bool = False
 ) -> DataFrame:
     """Decode workbook files once and run the clean job over them."""
-    books = sorted({s.workbook for s in specs})
-    files = files.filter(last_segment("path").isin(books))
-    rows = stage_table(decode_workbooks(files, specs), "sheet_rows")
-    return run_clean(spark, rows, out_dir, specs)
+    rows = stage_table(decode_workbooks(_named_like(files, specs), specs), "sheet_rows")
+    return run_clean(spark, rows, out_dir, specs, report_skipped=report_skipped)
+
+
+def _named_like(files: DataFrame, specs) -> DataFrame:
+    return files.filter(last_segment("path").isin(sorted({s.workbook for s in specs})))
+
+
+def run_clean_folder(spark: SparkSession, location: str, out_dir: str, specs=PRESETS) -> tuple[DataFrame, DataFrame]:
+    """Clean the workbook files of a folder and its subfolders into typed JSON Lines.
+
+    Returns the load status, and the rows as written: dataset, path, row_index, line. The types
+    of a column follow from its values in the same file. Each task reads its files' bytes
+    itself, in portions by size, so no file content is shuffled. Files named like no preset's workbook
+    are ignored.
+    """
+    files = _named_like(read_workbook_files(spark, location), specs)
+    rows = stage_table(decode_workbooks(files, specs, spread=False), "sheet_rows")
+    return _clean(spark, rows, out_dir, specs, typed=True, report_skipped=True)
 
 
 # --- refresh ------------------------------------------------------------------
@@ -210,8 +250,7 @@ def clean_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     state, landed = _tables(spark, folder, "version_state", "landed_workbooks")
     paths = state.filter(F.col("path").isNotNull()).select("path").distinct()
     current = landed.join(paths, "path", "left_semi")
-    st = run_clean_files(spark, current, scratch_path(spark, "clean_catalogue"))
-    return with_skipped(st).withColumn("success", F.col("status").isin("ok", "skipped"))
+    return run_clean_files(spark, current, scratch_path(spark, "clean_catalogue"), report_skipped=True)
 
 
 def refresh_then_clean(spark: SparkSession, folder: str) -> DataFrame:

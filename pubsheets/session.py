@@ -56,17 +56,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def stage_table(df: DataFrame, name: str) -> DataFrame:
+def stage_table(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     This cuts the lineage like a checkpoint, but the plan runs only once (an
     eager RDD checkpoint of an unpersisted plan computes it twice), and the
     re-read table keeps column pruning and filter pushdown. The folder is
-    new for every call; a lost executor only costs re-reading its files.
+    new for every call; a lost executor only costs re-reading its files. With
+    ``partition_by``, filters on that column read only its own files.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if partition_by is None:
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+    df.write.partitionBy(partition_by).parquet(path)
+    # With the schema given, names that look like numbers stay text.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
