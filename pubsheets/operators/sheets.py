@@ -213,9 +213,12 @@ def bound_rows(sheet_rows: DataFrame, specs=PRESETS, bindings: DataFrame | None
     """
     if bindings is None:
         bindings = header_bindings(sheet_rows, specs)
-    ok = loadable_bindings(bindings)
-    body = body_rows(sheet_rows, specs)
-    joined = body.join(ok, ["dataset", "path"])
+    return pick_cells(body_rows(sheet_rows, specs), bindings)
+
+
+def pick_cells(body: DataFrame, bindings: DataFrame) -> DataFrame:
+    """``bound_rows`` for body rows that are already tagged with their dataset."""
+    joined = body.join(loadable_bindings(bindings), ["dataset", "path"])
     picked = F.transform("positions", lambda p: F.get(F.col("cells"), p))
     return joined.select(
         "dataset",
@@ -234,8 +237,12 @@ def cleaned_rows(sheet_rows: DataFrame, specs=PRESETS, bindings: DataFrame | Non
     Columns: dataset, path, row_index, columns, forced, raw_values (untrimmed),
     values (trimmed), kinds.
     """
-    b = bound_rows(sheet_rows, specs, bindings)
-    b = b.filter(F.exists("raw_values", lambda v: v.isNotNull()))
+    return keep_filled(bound_rows(sheet_rows, specs, bindings))
+
+
+def keep_filled(bound: DataFrame) -> DataFrame:
+    """Bound rows with some value, and their values trimmed."""
+    b = bound.filter(F.exists("raw_values", lambda v: v.isNotNull()))
     return b.withColumn("values", F.transform("raw_values", trim_ws))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,10 +69,24 @@ def stage_table(df: DataFrame, name: str, partition_by: str | None = None) -> Da
     path = scratch_path(df.sparkSession, name)
     if partition_by is None:
         df.write.parquet(path)
-        return df.sparkSession.read.parquet(path)
-    df.write.partitionBy(partition_by).parquet(path)
-    # With the schema given, names that look like numbers stay text.
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+        table = df.sparkSession.read.parquet(path)
+    else:
+        df.write.partitionBy(partition_by).parquet(path)
+        # With the schema given, names that look like numbers stay text.
+        table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _STAGED[table] = path
+    return table
+
+
+# Folder of each staged table that is still in use.
+_STAGED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Delete tables that ``stage_table`` returned, once nothing reads them any more."""
+    for table in tables:
+        path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_STAGED.pop(table))
+        path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -1,117 +1,72 @@
 """Structured Streaming versions of the change feed, ingestion and cleaning.
 
-Change feeds (polls or page captures) keep one small state row per source in
-``applyInPandasWithState``: the greatest (time, id) kept so far and the last
-kept version. Inside a micro-batch the rows of a source are ordered by table
-position (file name, row position) and the keep rule is evaluated with numpy
-(a running maximum over dense ranks), so the per-source work is vectorised.
-
-Sinks are ``foreachBatch`` writers into ``batch-<id>`` folders overwritten
-on replay, which makes every sink exactly-once across restarts from the
-checkpoint: a batch that is re-run after a stop rewrites the same folder.
+Every sink is a ``foreachBatch`` writer with two kinds of output: rows that a batch adds, in a
+``batch-<id>`` folder, and what the next batch must know, as a new generation ``gen-<id>``. Both
+are overwritten on replay and a batch only reads generations before its own, so each sink is
+exactly-once across restarts from the checkpoint.
+
+The state between batches is small: one row per source for the change feeds, one per file
+for cleaning, plus rows that wait for their header. Within a batch, ordered work on a source is
+split into buckets (``operators.sequences``), so no task holds all rows of a busy source.
 """
 
-from __future__ import annotations
-
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pubsheets.functions.html import first_link
 from pubsheets.functions.text import link_version
 from pubsheets.operators import sheets
+from pubsheets.operators.landed import files_named
+from pubsheets.operators.records import record
+from pubsheets.operators.sequences import fill_forward, max_before
+from pubsheets.operators.versions import loadable_files
 from pubsheets.plans import storage
-from pubsheets.session import scratch_path, ship_package
+from pubsheets.session import drop_staged, scratch_path, ship_package, stage_table
 from pubsheets.sources.tables import local_table, table_path
 from pubsheets.sources.workbooks import SHEET_ROWS_SCHEMA, decode_workbooks, sheet_rows_of
-from pubsheets.specs import PRESETS
-
-STATE = T.StructType(
-    [
-        T.StructField("t", T.LongType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("version", T.StringType()),
-        T.StructField("changes", T.LongType()),
-    ]
-)
-
+from pubsheets.specs import PRESETS, expected_sheets
 
-def _micros(s: pd.Series) -> np.ndarray:
-    return s.to_numpy().astype("datetime64[us]").astype(np.int64)
+# Rows of a file that an ordered scan puts into one bucket.
+SCAN_ROWS = 100_000
 
 
-def keep_and_change(pdf: pd.DataFrame, tie: str, prior):
-    """Apply the keep rule and change detection to one source's rows.
+def kept_rows(rows: DataFrame, state: DataFrame | None, tie: str) -> DataFrame:
+    """Rows that are later than everything before them in table order, with ``previous`` version.
 
-    ``prior`` is (t, id, version, changes) or None. Returns (changes frame,
-    kept frame, new state or None when nothing was kept).
+    ``rows`` have source, tie, observed_at, version and their table position (_file, _pos);
+    ``state`` has the last kept row of every source seen before. ``previous`` is '' for a source's
+    first row.
     """
-    pdf = pdf.sort_values(["_file", "_pos"], kind="stable").reset_index(drop=True)
-    t = _micros(pdf["observed_at"])
-    i = pdf[tie].to_numpy(np.int64)
-    if prior is not None:
-        t = np.concatenate([[prior[0]], t])
-        i = np.concatenate([[prior[1]], i])
-    keys = np.empty(len(t), dtype=[("t", "i8"), ("i", "i8")])
-    keys["t"], keys["i"] = t, i
-    _, rank = np.unique(keys, return_inverse=True)
-    rank = rank.reshape(-1)
-    if prior is not None:
-        before = np.maximum.accumulate(rank)[:-1]
-        rank = rank[1:]
-    else:
-        before = np.concatenate([[-1], np.maximum.accumulate(rank)[:-1]])
-    kept = pdf[rank > before]
-    if kept.empty:
-        return kept.iloc[0:0], kept, None
-    versions = kept["version"].tolist()
-    last = prior[2] if prior is not None else ""
-    previous = [last] + versions[:-1]
-    is_change = np.array([v != p for v, p in zip(versions, previous)], dtype=bool)
-    out = kept.assign(previous=previous)[is_change]
-    n = (prior[3] if prior is not None else 0) + int(is_change.sum())
-    lk = kept.iloc[-1]
-    state = (int(_micros(kept["observed_at"].iloc[-1:])[0]), int(lk[tie]), lk["version"], n)
-    return out, kept, state
-
-
-def _change_fn(tie: str, out_cols: list[str]):
-    def fn(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        prior = state.get if state.exists else None
-        out, _, new = keep_and_change(pdf, tie, prior)
-        if new is not None:
-            state.update(new)
-        yield out[out_cols]
-
-    return fn
-
-
-def _current_fn(tie: str):
-    def fn(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        prior = state.get if state.exists else None
-        _, kept, new = keep_and_change(pdf, tie, prior)
-        if new is None:
-            return
-        state.update(new)
-        last = kept.iloc[-1]
-        yield pd.DataFrame(
-            {
-                "source": [key[0]],
-                "version": [new[2]],
-                tie: [int(last[tie])],
-                "observed_at": [last["observed_at"]],
-                "changes": [int(new[3])],
-            }
-        )
-
-    return fn
+    moment = F.struct("observed_at", F.col(tie).alias("id"))
+    seen = max_before(rows, "source", ["_file", "_pos"], [F.col("_file"), F.floor(F.col("_pos") / SCAN_ROWS)], moment, "seen")
+    before = F.lit("")
+    if state is not None:
+        last = state.select("source", F.struct("observed_at", F.col(tie).alias("id")).alias("last"), F.col("version").alias("last_version"))
+        seen = seen.join(last, "source", "left").withColumn("seen", F.greatest("seen", "last"))
+        before = F.coalesce("last_version", before)
+    kept = seen.filter(F.col("seen").isNull() | (moment > F.col("seen")))
+    # Kept rows are in order of time too.
+    kept = fill_forward(kept, "source", "observed_at", tie, F.col("version"), "previous", include_current=False)
+    return kept.withColumn("previous", F.coalesce("previous", before)).select("source", tie, "observed_at", "version", "previous")
+
+
+def next_state(kept: DataFrame, state: DataFrame | None, tie: str) -> DataFrame:
+    """Per source its last kept row and the number of changes so far."""
+    changed = (F.col("version") != F.col("previous")).cast("bigint")
+    rows = kept.select("source", "observed_at", tie, "version", changed.alias("changes"))
+    if state is not None:
+        rows = rows.unionByName(state)
+    last = F.max_by(F.struct("version", tie, "observed_at"), F.struct("observed_at", tie))
+    return rows.groupBy("source").agg(last.alias("last"), F.sum("changes").alias("changes")).select("source", "last.*", "changes")
+
+
+def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The last generation written under ``root``, or the last one before a batch."""
+    gens = [p for n, p in storage.committed(spark, root, "gen") if before is None or n < before]
+    return spark.read.parquet(gens[-1]) if gens else None
 
 
 def stream_table(
@@ -133,9 +88,18 @@ def stream_table(
     )
 
 
-def _batch_writer(root: str):
+def _change_writer(root: str, tie: str, with_changes: bool):
+    """Write a batch's changes if wanted, then the state after it."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(storage.numbered(root, "batch", batch_id))
+        spark = batch.sparkSession
+        state = latest(spark, root, batch_id)
+        kept = stage_table(kept_rows(batch, state, tie), "kept-rows")
+        if with_changes:
+            changes = kept.filter(F.col("version") != F.col("previous"))
+            changes.write.mode("overwrite").parquet(storage.numbered(root, "batch", batch_id))
+        next_state(kept, state, tie).write.mode("overwrite").parquet(storage.numbered(root, "gen", batch_id))
+        drop_staged(kept)
 
     return write
 
@@ -185,20 +149,12 @@ def page_stream(pages: DataFrame) -> DataFrame:
     )
 
 
-def change_feed(rows: DataFrame, tie: str, schema: str) -> DataFrame:
-    out_cols = [f.split()[0] for f in schema.split(",")]
-    out_cols = [c.strip() for c in out_cols]
-    return rows.groupBy("source").applyInPandasWithState(
-        _change_fn(tie, out_cols), schema, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def run_change_feed(
     spark: SparkSession, rows: DataFrame, tie: str, schema: str, out_root: str,
     checkpoint: str, trigger_once: bool = False,
 ) -> DataFrame:
-    ship_package(spark)
-    _run(change_feed(rows, tie, schema), _batch_writer(out_root), checkpoint, trigger_once)
+    """Append the version changes of a stream of sightings to ``out_root``; returns all changes so far."""
+    _run(rows, _change_writer(out_root, tie, with_changes=True), checkpoint, trigger_once)
     return _read_batches(spark, out_root, schema)
 
 
@@ -223,37 +179,14 @@ def stream_page_changes(spark: SparkSession, folder: str) -> DataFrame:
 CURRENT = "source string, version string, poll_id bigint, observed_at timestamp_ntz, changes bigint"
 
 
-def _upsert_writer(root: str):
-    """Each batch writes a new generation: the previous one with the batch's
-    sources replaced. Replaying a batch rewrites the same generation."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        gens = [(n, p) for n, p in storage.committed(spark, root, "gen") if n < batch_id]
-        if gens:
-            old = spark.read.parquet(gens[-1][1])
-            keep = old.join(batch.select("source"), "source", "left_anti")
-            new = keep.unionByName(batch)
-        else:
-            new = batch
-        new.write.mode("overwrite").parquet(storage.numbered(root, "gen", batch_id))
-
-    return write
-
-
 def run_current_versions(
     spark: SparkSession, rows: DataFrame, out_root: str, checkpoint: str,
     trigger_once: bool = False,
 ) -> DataFrame:
-    ship_package(spark)
-    cur = rows.groupBy("source").applyInPandasWithState(
-        _current_fn("poll_id"), CURRENT, STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    _run(cur, _upsert_writer(out_root), checkpoint, trigger_once, mode="update")
-    gens = storage.committed(spark, out_root, "gen")
-    if not gens:
-        return local_table(spark, [], CURRENT)
-    return spark.read.parquet(gens[-1][1])
+    """Keep each source's current version in ``out_root``, one generation a batch; returns the last one."""
+    _run(rows, _change_writer(out_root, "poll_id", with_changes=False), checkpoint, trigger_once)
+    table = latest(spark, out_root)
+    return local_table(spark, [], CURRENT) if table is None else table.select(*_schema(spark, CURRENT).names)
 
 
 def stream_current_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +209,9 @@ def run_ingest_stream(
     trigger_once: bool = False,
 ) -> DataFrame:
     ship_package(spark)
-    _run(files.select("path", "content"), _ingest_writer(out_root, specs), checkpoint, trigger_once)
+    # Where the files tell their length, it decides how many tasks decode them.
+    columns = [c for c in ("path", "length", "content") if c in files.columns]
+    _run(files.select(*columns), _ingest_writer(out_root, specs), checkpoint, trigger_once)
     return _read_batches(spark, out_root, SHEET_ROWS_SCHEMA)
 
 
@@ -290,38 +225,35 @@ def stream_ingest_landed(spark: SparkSession, folder: str) -> DataFrame:
 CLEANED_KEYS = "dataset string, path string, row_index bigint"
 
 
-def _clean_writer(stage_root: str, out_root: str, specs):
+def _clean_writer(root: str, out_root: str, specs):
     """Clean what a batch makes cleanable.
 
-    Raw rows are staged per batch. A body row is cleaned in the batch where
-    both it and its file's header row have arrived: rows of this batch whose
-    header is known, plus staged rows of files whose header arrives now.
+    A body row is cleaned in the batch where both it and its file's header row have arrived. Known
+    headers are kept as one row per file, and only rows without one wait, so no batch
+    reads rows again that were cleaned before.
     """
+    headers, waiting = os.path.join(root, "headers"), os.path.join(root, "waiting")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        cols = ["path", "sheet", "row_index", "error", "cells"]
-        stage = storage.numbered(stage_root, "batch", batch_id)
-        batch.select(*cols).write.mode("overwrite").parquet(stage)
-        staged = [p for n, p in storage.committed(spark, stage_root, "batch") if n <= batch_id]
-        earlier = [p for n, p in storage.committed(spark, stage_root, "batch") if n < batch_id]
-        everything = spark.read.parquet(*staged)
-        now = spark.read.parquet(stage)
-        bindings = sheets.header_bindings(everything, specs)
-        new_headers = sheets.header_rows(now, specs).select("path", "sheet").distinct()
-        emit = now
-        if earlier:
-            old = spark.read.parquet(*earlier)
-            emit = now.unionByName(old.join(new_headers, ["path", "sheet"], "left_semi"))
-        cleaned = sheets.cleaned_rows(emit, specs, bindings)
-        cleaned.select("dataset", "path", "row_index", "values").write.mode("overwrite").parquet(
-            storage.numbered(os.path.join(out_root, "_keys"), "batch", batch_id)
-        )
+        now = stage_table(batch.select("path", "sheet", "row_index", "error", "cells"), "arrived-rows")
+        sheets.header_bindings(now, specs).write.mode("overwrite").parquet(storage.numbered(headers, "batch", batch_id))
+        known = spark.read.parquet(*[p for n, p in storage.committed(spark, headers, "batch") if n <= batch_id])
+        known = known.dropDuplicates(["dataset", "path"])
+        rows, before = sheets.body_rows(now, specs), latest(spark, waiting, batch_id)
+        rows = stage_table(rows if before is None else rows.unionByName(before), "uncleaned-rows")
+        rows.join(known, ["dataset", "path"], "left_anti").write.mode("overwrite").parquet(storage.numbered(waiting, "gen", batch_id))
+        cleaned = sheets.keep_filled(sheets.pick_cells(rows, known)).select("dataset", "path", "row_index", "values")
+        cleaned = stage_table(cleaned, "cleaned-rows", "dataset")
         for spec in specs:
             d = sheets.dataset_frame(cleaned, spec).select(*spec.output_columns)
             d.write.mode("overwrite").options(ignoreNullFields="false").json(
                 storage.numbered(os.path.join(out_root, spec.name), "batch", batch_id)
             )
+        cleaned.select("dataset", "path", "row_index").write.mode("overwrite").parquet(
+            storage.numbered(os.path.join(out_root, "_keys"), "batch", batch_id)
+        )
+        drop_staged(now, rows, cleaned)
 
     return write
 
@@ -329,14 +261,9 @@ def _clean_writer(stage_root: str, out_root: str, specs):
 def run_clean_stream(
     spark: SparkSession, rows: DataFrame, root: str, specs=PRESETS, trigger_once: bool = False
 ) -> DataFrame:
-    sink = _clean_writer(os.path.join(root, "stage"), os.path.join(root, "out"), specs)
+    sink = _clean_writer(os.path.join(root, "state"), os.path.join(root, "out"), specs)
     _run(rows, sink, os.path.join(root, "ckpt"), trigger_once)
-    keys = _read_batches(
-        spark,
-        os.path.join(root, "out", "_keys"),
-        CLEANED_KEYS + ", values array<string>",
-    )
-    return keys.select("dataset", "path", "row_index")
+    return _read_batches(spark, os.path.join(root, "out", "_keys"), CLEANED_KEYS)
 
 
 def stream_clean_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,3 +271,69 @@ def stream_clean_archive(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream_clean_archive")
     rows = stream_table(spark, folder, "sheet_rows").drop("_file", "_pos")
     return run_clean_stream(spark, rows, root)
+
+
+CURRENT_ROWS = "dataset string, source string, path string, row_index long, line string"
+
+
+def _dataset_writer(root: str, specs):
+    """Take up the files of a batch that are newer than the current one of their source.
+
+    The table has two parts: rows by batch, and a list that names the current file of each
+    source and dataset. A newer file that loads takes its predecessor's place in the list, which
+    replaces all its rows at once. A file that fails or comes late changes nothing.
+    """
+    rows_root = os.path.join(root, "rows")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        files = files_named(batch, sorted(expected_sheets(specs)))
+        rows = stage_table(decode_workbooks(files, specs), "sheet_rows")
+        new = loadable_files(batch.select("path", "source", "landed_at"), rows, specs)
+        new = new.select("dataset", "source", "landed_at", "path", F.lit(batch_id).cast("bigint").alias("batch"))
+        before = latest(spark, root, batch_id)
+        every = new if before is None else new.unionByName(before)
+        # Of a file that arrives twice the first arrival stays.
+        order = F.struct("landed_at", "path", -F.col("batch"))
+        best = every.groupBy("dataset", "source").agg(F.max_by(F.struct("landed_at", "path", "batch"), order).alias("file"))
+        best = stage_table(best.select("dataset", "source", "file.*"), "current-files")
+        taken = best.filter(F.col("batch") == batch_id).select("dataset", "source", "path")
+        lines = sheets.cleaned_rows(rows, specs).select("dataset", "path", "row_index", record(specs).alias("line"))
+        lines.join(taken, ["dataset", "path"]).write.mode("overwrite").parquet(storage.numbered(rows_root, "batch", batch_id))
+        best.write.mode("overwrite").parquet(storage.numbered(root, "gen", batch_id))
+        drop_staged(rows, best)
+
+    return write
+
+
+def current_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of all datasets: dataset, source, path, row_index and the row as a JSON object."""
+    files = latest(spark, root)
+    if files is None:
+        return local_table(spark, [], CURRENT_ROWS)
+    # Only batches with current files are read, one number each.
+    live = {r["batch"] for r in files.select("batch").distinct().collect()}
+    paths = [p for n, p in storage.committed(spark, os.path.join(root, "rows"), "batch") if n in live]
+    if not paths:
+        return local_table(spark, [], CURRENT_ROWS)
+    schema = _schema(spark, CURRENT_ROWS)
+    number = F.regexp_extract("_metadata.file_path", r"/batch-(\d+)/[^/]*$", 1).cast("bigint")
+    rows = spark.read.schema(schema).parquet(*paths).withColumn("batch", number)
+    return rows.join(files.select("dataset", "source", "path", "batch"), ["dataset", "source", "path", "batch"], "left_semi").select(*schema.names)
+
+
+def run_current_datasets(
+    spark: SparkSession, files: DataFrame, root: str, checkpoint: str, specs=PRESETS, trigger_once: bool = False
+) -> DataFrame:
+    """Keep the datasets under ``root`` current from a stream of landed files; returns their rows."""
+    ship_package(spark)
+    columns = [c for c in ("path", "source", "landed_at", "length", "content") if c in files.columns]
+    _run(files.select(*columns), _dataset_writer(root, specs), checkpoint, trigger_once)
+    return current_datasets(spark, root)
+
+
+def stream_current_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Current rows of the six datasets, maintained while workbooks land."""
+    root = scratch_path(spark, "stream_current_datasets")
+    files = stream_table(spark, folder, "landed_workbooks")
+    return run_current_datasets(spark, files, os.path.join(root, "table"), os.path.join(root, "ckpt"))
