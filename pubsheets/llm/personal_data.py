@@ -13,7 +13,8 @@ exclusive.
 
 from __future__ import annotations
 
-import hashlib
+import bisect
+import itertools
 import random
 import re
 from collections.abc import Iterator
@@ -72,7 +73,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[Span]:
     """What the fixed patterns find, by start and then kind."""
     found = [("email", *s) for s in _emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if 14 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     found += [("phone", *m.span()) for m in PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
@@ -174,7 +175,10 @@ def added_spans(tagger: Tagger, texts: list[str], known: list[list[Span]]) -> li
             continue
         for k, spans in enumerate(tagger.find(texts[lo:hi]), lo):
             likely = filter(None, (_plausible(texts[k], *s) for s in spans))
-            out[k] = [s for s in likely if all(s[2] <= a or b <= s[1] for _, a, b in known[k])]
+            starts = [a for _, a, _ in known[k]]
+            # The furthest end of the known spans up to each, in order of their starts.
+            ends = [0, *itertools.accumulate((b for *_, b in known[k]), max)]
+            out[k] = [s for s in likely if ends[bisect.bisect_left(starts, s[2])] <= s[1]]
         lo, size = hi, 0
     return out
 

@@ -7,25 +7,41 @@ a linear-chain CRF decide which tags may follow each other.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 
+# Characters of a training text.
 WINDOW = 96
-STRIDE = 48
-HIDDEN = 24
+# Long texts are read in windows of this size, which share ``OVERLAP`` characters with the next.
+READ, OVERLAP = 480, 48
+# Windows read at once.
+TOGETHER = 256
+HIDDEN = 16
 PAD, UPPER, LOWER, SPACE, OTHER = range(5)
 SYMBOLS = 5 + 95
 
 
+def _code(c: str) -> int:
+    if " " <= c <= "~":
+        return ord(c) - 32 + 5
+    return UPPER if c.isupper() else LOWER if c.isalpha() else SPACE if c.isspace() else OTHER
+
+
+@cache
+def _table() -> np.ndarray:
+    """The code of every character of the basic plane."""
+    return np.array([_code(chr(i)) for i in range(1 << 16)], np.uint8)
+
+
 def codes(text: str) -> np.ndarray:
     """Printable ASCII by itself; other characters as letters, white space or the rest."""
-    out = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
-    ascii_ = (out >= 32) & (out < 127)
-    rest = np.flatnonzero(~ascii_)
-    kinds = [UPPER if c.isupper() else LOWER if c.isalpha() else SPACE if c.isspace() else OTHER for c in (text[i] for i in rest)]
-    out[ascii_] -= 32 - 5
-    out[rest] = kinds
+    points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")
+    out = _table().take(points, mode="clip")
+    for i in np.flatnonzero(points >= 1 << 16):
+        out[i] = _code(text[i])
     return out
 
 
@@ -147,18 +163,53 @@ class Tagger:
             losses.append(float(np.mean(loss)))
         return losses
 
+    def _read(self, x: np.ndarray) -> np.ndarray:
+        """The tag scores of ``_scores`` as (time, tag, text), without what training needs.
+
+        Both directions advance in one step, and texts lie along the last axis, where numpy is fastest.
+        """
+        n = self.p["hf"].shape[0]
+        # A sigmoid is a tanh of half its argument, so that one call serves all gates.
+        half = np.repeat(np.array([0.5, 0.5, 0.5, 1], np.float32), n)[:, None]
+        wx, wh = (np.stack([self.p[k + side].T * half for side in "fb"]) for k in "xh")
+        steps, texts = x.shape
+        h, c = (np.zeros((2, n, texts), np.float32) for _ in range(2))
+        z, seen = (np.empty((2, 4 * n, texts), np.float32) for _ in range(2))
+        out = np.empty((2, steps, n, texts), np.float32)
+        for t in range(steps):
+            for side, at in ((0, t), (1, steps - 1 - t)):
+                np.take(wx[side], x[at], axis=1, out=seen[side], mode="clip")
+            np.matmul(wh, h, out=z)
+            z += seen
+            np.tanh(z, out=z)
+            gates, g = z[:, : 3 * n], z[:, 3 * n :]
+            gates += 1
+            gates *= 0.5
+            c *= gates[:, n : 2 * n]
+            g *= gates[:, :n]
+            c += g
+            np.tanh(c, out=h)
+            h *= gates[:, 2 * n :]
+            out[0, t], out[1, steps - 1 - t] = h
+        weights = self.p["out"].T
+        return weights[:, :n] @ out[0] + weights[:, n:] @ out[1] + self.p["bias"][:, None]
+
     def decode(self, x: np.ndarray) -> np.ndarray:
         """The best tags (time, text) of encoded windows, by Viterbi."""
-        _, e = self._scores(x)
-        best, back = e[0], []
-        for now in e[1:]:
-            paths = best[:, :, None] + self.p["next"]
-            back.append(paths.argmax(axis=1))
-            best = paths.max(axis=1) + now
-        tags = [best.argmax(axis=1)]
-        for b in reversed(back):
-            tags.append(b[np.arange(len(b)), tags[-1]])
-        return np.array(tags[::-1])
+        best, move = self._read(x), self.p["next"]
+        outside = best[0, 0].copy()
+        for before, now in zip(best, best[1:]):
+            outside += move[0, 0]
+            outside += now[0]
+            now += (before[:, None] + move[:, :, None]).max(axis=0)
+        tags = np.zeros(x.shape, np.int64)
+        # Most texts have no span: only where another path beats the one outside is it followed back.
+        some = np.flatnonzero(best[-1].max(axis=0) > outside)
+        best = best[:, :, some]
+        tags[-1, some] = best[-1].argmax(axis=0)
+        for t in range(len(x) - 1, 0, -1):
+            tags[t - 1, some] = (best[t - 1] + move[:, tags[t, some]]).argmax(axis=0)
+        return tags
 
     def find(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
         """The spans of each text as (kind, start, end).
@@ -166,17 +217,20 @@ class Tagger:
         Long texts are read in overlapping windows. Spans of one kind that overlap or
         touch across windows are one span; of different kinds the longer stays.
         """
-        windows = [(k, lo) for k, t in enumerate(texts) for lo in range(0, max(1, len(t) - WINDOW + STRIDE), STRIDE)]
-        x = np.full((WINDOW, len(windows)), PAD)
-        coded = [codes(t) for t in texts]
-        for w, (k, lo) in enumerate(windows):
-            part = coded[k][lo : lo + WINDOW]
-            x[: len(part), w] = part
+        windows = [(k, lo) for k, t in enumerate(texts) for lo in range(0, max(1, len(t) - OVERLAP), READ - OVERLAP)]
+        # Windows of like length stand together, so that short texts aren't read as long ones.
+        size = lambda w: min(READ, len(texts[w[0]]) - w[1])
+        windows.sort(key=size)
         found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-        for at in range(0, len(windows), 2048):
-            tags = self.decode(x[:, at : at + 2048])
+        for at in range(0, len(windows), TOGETHER):
+            some = windows[at : at + TOGETHER]
+            x = np.full((max(1, size(some[-1])), len(some)), PAD, np.uint8)
+            for w, (k, lo) in enumerate(some):
+                part = codes(texts[k][lo : lo + READ])
+                x[: len(part), w] = part
+            tags = self.decode(x)
             for w in np.flatnonzero(tags.any(axis=0)):
-                k, lo = windows[at + w]
+                k, lo = some[w]
                 own, start = tags[:, w].tolist() + [0], None
                 for t, tag in enumerate(own):
                     kind = (tag + 1) // 2
@@ -196,8 +250,10 @@ def reconcile(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
             joined[-1] = kind, joined[-1][1], max(end, joined[-1][2])
         else:
             joined.append((kind, start, end))
-    kept: list[tuple[str, int, int]] = []
+    # Kept spans don't overlap, so only the neighbours in order matter.
+    kept: list[tuple[int, int, str]] = []
     for kind, start, end in sorted(joined, key=lambda s: (s[1] - s[2], s)):
-        if start < end and all(end <= a or b <= start for _, a, b in kept):
-            kept.append((kind, start, end))
-    return sorted(kept, key=lambda s: s[1])
+        i = bisect.bisect_left(kept, (start,))
+        if start < end and (i == 0 or kept[i - 1][1] <= start) and (i == len(kept) or end <= kept[i][0]):
+            kept.insert(i, (start, end, kind))
+    return [(kind, start, end) for start, end, kind in kept]
