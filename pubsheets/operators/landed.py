@@ -87,32 +87,19 @@ def snapshot_diff(landed: DataFrame, rows: DataFrame) -> DataFrame:
     """Barcodes added or removed between consecutive loadable licensed-product files."""
     spec = preset("licensed_products")
     st = sheets.load_status(rows, (spec,), with_counts=False).filter(F.col("status") == "ok")
-    meta = landed.select("path", "source", "landed_at")
-    files = st.select("path").join(meta, "path", "inner")
+    files = st.select("path").join(landed.select("path", "source", "landed_at"), "path")
     w = Window.partitionBy("source").orderBy("landed_at", "path")
-    pairs = files.withColumn("previous_path", F.lag("path").over(w)).filter(
-        F.col("previous_path").isNotNull()
-    ).select("source", "path", "previous_path")
-    cl = sheets.cleaned_rows(rows, (spec,))
-    codes = (
-        sheets.dataset_frame(cl, spec)
-        .filter(F.col("barkod").isNotNull())
-        .select("path", "barkod")
-        .distinct()
-    )
-    prev_codes = codes.select(F.col("path").alias("previous_path"), "barkod")
-    added = (
-        pairs.join(codes, "path")
-        .join(prev_codes, ["previous_path", "barkod"], "left_anti")
-        .withColumn("change", F.lit("added"))
-    )
-    removed = (
-        pairs.join(prev_codes, "previous_path")
-        .join(codes, ["path", "barkod"], "left_anti")
-        .withColumn("change", F.lit("removed"))
-    )
-    cols = ["source", "path", "previous_path", "barkod", "change"]
-    return added.select(*cols).unionByName(removed.select(*cols))
+    files = files.select("source", "path", F.lag("path").over(w).alias("previous_path"), F.lead("path").over(w).alias("next_path"))
+    codes = sheets.dataset_frame(sheets.cleaned_rows(rows, (spec,)), spec).filter(F.col("barkod").isNotNull())
+    codes = codes.select("path", "barkod").distinct().join(files, "path")
+    # Each barcode counts for its own file and against the next, so one grouping compares both.
+    sides = F.inline(F.array(
+        F.struct(F.col("path").alias("to"), F.col("previous_path").alias("since"), F.lit(1).alias("n")),
+        F.struct(F.col("next_path").alias("to"), F.col("path").alias("since"), F.lit(-1).alias("n"))))
+    counted = codes.select("source", "barkod", sides).filter(F.col("to").isNotNull() & F.col("since").isNotNull())
+    changed = counted.groupBy("source", "to", "since", "barkod").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
+    return changed.select("source", F.col("to").alias("path"), F.col("since").alias("previous_path"), "barkod",
+                          F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"))
 
 
 def _digests(landed: DataFrame) -> DataFrame:

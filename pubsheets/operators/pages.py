@@ -40,18 +40,19 @@ def first_links(pages: DataFrame, contains: str = WORKBOOK_LINK) -> DataFrame:
     )
 
 
-def all_links(pages: DataFrame, contains: str = WORKBOOK_LINK) -> DataFrame:
-    """Every qualifying link of each usable capture, numbered in page order."""
+def all_links(pages: DataFrame, contains: str = WORKBOOK_LINK, also: tuple[str, ...] = ()) -> DataFrame:
+    """Every qualifying link of each usable capture, numbered in page order, with columns ``also`` of the capture."""
     usable = pages.filter((F.col("status") == 200) & F.col("html").isNotNull())
-    narrow = usable.select("seq", "source", links_containing("html", contains).alias("links"))
+    narrow = usable.select("seq", "source", *also, links_containing("html", contains).alias("links"))
     narrow = narrow.dropDuplicates(["seq"])
-    ex = narrow.select("seq", "source", F.posexplode("links").alias("i", "href"))
+    ex = narrow.select("seq", "source", *also, F.posexplode("links").alias("i", "href"))
     return ex.select(
         "seq",
         (F.col("i") + 1).cast("int").alias("position"),
         "source",
         "href",
         link_version("href").alias("version"),
+        *also,
     )
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pubsheets.functions.text import trim_ws
+from pubsheets.operators.records import DECIMAL_TEXT
 from pubsheets.operators.sheets import union_all
 from pubsheets.specs import preset
 
@@ -46,3 +48,27 @@ def product_master(cleaned: DataFrame) -> DataFrame:
     return both.groupBy("barkod").agg(
         *[F.coalesce(F.bool_or(F.col("list") == flag), F.lit(False)).alias(flag) for flag, *_ in PRODUCT_LISTS.values()],
         *[F.sort_array(F.collect_set(c)).alias(out) for c, out in (("name", "names"), ("company", "companies"), ("price", "prices"))])
+
+
+def price_of(text: Column) -> Column:
+    """A price as a number above 0, else null: '1.234,50 TL' is 1234.5, and so is '1234.50'."""
+    plain = trim_ws(F.regexp_replace(text, r"TL$", ""))
+    plain = F.when(plain.contains(","), F.translate(plain, ",.", ".")).otherwise(plain)
+    number = F.when(plain.rlike(DECIMAL_TEXT), plain.try_cast("double"))
+    return F.when(number > 0, number)
+
+
+def cheapest_equivalents(cleaned: DataFrame) -> DataFrame:
+    """Per licensed medicine and active ingredient its lowest price, and the cheapest medicines with that ingredient."""
+    medicines = cleaned.filter(F.col("dataset") == "licensed_products").select(
+        column_of("licensed_products", "etkin_madde").alias("etkin_madde"), column_of("licensed_products", "urun_adi").alias("urun_adi"))
+    medicines = medicines.filter(_some("etkin_madde").isNotNull() & _some("urun_adi").isNotNull()).distinct()
+    prices = cleaned.filter(F.col("dataset") == "prices").groupBy(column_of("prices", "ilac_adi").alias("urun_adi")).agg(
+        F.min(price_of(column_of("prices", "gercek_kaynak_fiyat"))).alias("price"))
+    priced = medicines.join(prices, "urun_adi", "left")
+    lowest = priced.groupBy("etkin_madde").agg(F.count(F.lit(1)).alias("n_products"), F.min("price").alias("cheapest_price"))
+    at_lowest = priced.join(lowest, "etkin_madde").filter(F.col("price") == F.col("cheapest_price"))
+    names = at_lowest.groupBy("etkin_madde").agg(F.sort_array(F.collect_set("urun_adi")).alias("cheapest"))
+    full = priced.join(lowest.join(names, "etkin_madde", "left"), "etkin_madde")
+    none = F.array().cast("array<string>")
+    return full.select("etkin_madde", "urun_adi", "price", "n_products", "cheapest_price", F.coalesce("cheapest", none).alias("cheapest"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pubsheets.functions.text import last_segment, link_version, stored_version
-from pubsheets.operators.pages import first_links, latest_captures
+from pubsheets.operators.pages import all_links, first_links, latest_captures
 from pubsheets.operators.polls import failed, successful_polls
 from pubsheets.sources.tables import local_table
 from pubsheets.specs import PRESETS
@@ -243,6 +243,20 @@ def resolve_inputs(state: DataFrame, landed: DataFrame, specs=PRESETS) -> DataFr
     return matched.unionByName(unmatched)
 
 
+def backfill_plan(sources: DataFrame, polls: DataFrame, pages: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every (source, version) that was linked but never landed: when it was seen, and its absolute URLs.
+
+    A relative link needs the URL of its page; without one it adds a sighting but no URL.
+    """
+    on_pages = all_links(pages, also=("observed_at", "url")).select("source", "version", "observed_at", "href", F.col("url").alias("page"))
+    polled = polls.filter(~failed()).select("source", link_version("href").alias("version"), "observed_at", "href")
+    polled = polled.join(sources.select("source", F.col("page_url").alias("page")), "source", "left")
+    seen = on_pages.unionByName(polled).join(landed.select("source", "version"), ["source", "version"], "left_anti")
+    url = resolve_url("href", F.when(F.col("page").contains("://"), F.col("page")))
+    return seen.withColumn("url", url).groupBy("source", "version").agg(
+        F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"), F.sort_array(F.collect_set("url")).alias("urls"))
+
+
 def arrival_lag(polls: DataFrame, landed: DataFrame) -> DataFrame:
     """Seconds from each version's first successful sighting to its first landing."""
     seen = polls.filter(~failed()).groupBy(

@@ -45,11 +45,20 @@ def clean_outputs_diff(spark: SparkSession, folder: str) -> DataFrame:
     return versions.outputs_diff(pairs, stage_table(cleaned.select("dataset", "path", records.record().alias("line")), "compared-rows"))
 
 
+def _current_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows of all current snapshots, stored by dataset."""
+    files = read_table(spark, folder, "landed_workbooks").join(_current(spark, folder), "path", "left_semi")
+    return stage_table(sheets.cleaned_rows(_decoded(files)).select("dataset", "values"), "current-rows", "dataset")
+
+
 def product_master(spark: SparkSession, folder: str) -> DataFrame:
     """One table of all products in the current datasets."""
-    files = read_table(spark, folder, "landed_workbooks").join(_current(spark, folder), "path", "left_semi")
-    cleaned = sheets.cleaned_rows(_decoded(files)).select("dataset", "values")
-    return products.product_master(stage_table(cleaned, "current-rows", "dataset"))
+    return products.product_master(_current_rows(spark, folder))
+
+
+def cheapest_equivalents(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest medicines with the active ingredient of each licensed one."""
+    return products.cheapest_equivalents(_current_rows(spark, folder))
 
 
 STATES = "dataset string, source string, path string, landed_at timestamp_ntz, column string, state string, fits int, n_values long"

@@ -38,24 +38,6 @@ def _cleaned(spark, folder, *datasets):
     return sheets.cleaned_rows(_t(spark, folder, "sheet_rows"), specs)
 
 
-def _dataset(name):
-    def q(spark: SparkSession, folder: str) -> DataFrame:
-        sr = _t(spark, folder, "sheet_rows")
-        return sheets.clean_dataset(sr, preset(name))
-
-    q.__name__ = f"dataset_{name}"
-    q.__doc__ = f"The {name} dataset cleaned from all archived sheet rows."
-    return q
-
-
-dataset_prices = _dataset("prices")
-dataset_licensed_products = _dataset("licensed_products")
-dataset_active_ingredients = _dataset("active_ingredients")
-dataset_active_erecete = _dataset("active_erecete")
-dataset_inactive_erecete = _dataset("inactive_erecete")
-dataset_abroad_ingredients = _dataset("abroad_ingredients")
-
-
 def load_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per (dataset, archived file): whether it loads, missing columns, rows."""
     return sheets.load_status(_t(spark, folder, "sheet_rows"))
@@ -195,10 +177,6 @@ def late_polls(spark: SparkSession, folder: str) -> DataFrame:
     return polls.late_polls(_t(spark, folder, "link_polls"))
 
 
-def replay_refresh_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return polls.replay_refresh_runs(_t(spark, folder, "link_polls"))
-
-
 def daily_poll_summary(spark: SparkSession, folder: str) -> DataFrame:
     return polls.daily_poll_summary(_t(spark, folder, "link_polls"))
 
@@ -241,16 +219,6 @@ def pending_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.pending_downloads(*_refresh_inputs(spark, folder))
 
 
-def refresh_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.refresh_sources(*_refresh_inputs(spark, folder))
-
-
-def advance_state(spark: SparkSession, folder: str) -> DataFrame:
-    s, p, st, ld = _refresh_inputs(spark, folder)
-    r = refresh.refresh_sources(s, p, st, ld)
-    return refresh.advance_state(st, r).select("source", "version", "path", "advanced")
-
-
 def current_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.current_snapshots(
         _t(spark, folder, "version_state"), _t(spark, folder, "landed_workbooks")
@@ -258,7 +226,7 @@ def current_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarize_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return refresh.summarize_refresh(refresh_sources(spark, folder))
+    return refresh.summarize_refresh(refresh.refresh_sources(*_refresh_inputs(spark, folder)))
 
 
 def catalogue_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,6 +245,12 @@ def resolve_inputs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions that were linked somewhere but never landed, with the URLs to fetch them from."""
+    tables = ("list_sources", "link_polls", "listing_pages", "landed_workbooks")
+    return refresh.backfill_plan(*[_t(spark, folder, name) for name in tables])
+
+
 def arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.arrival_lag(_t(spark, folder, "link_polls"), _t(spark, folder, "landed_workbooks"))
 
@@ -309,13 +283,6 @@ def check_sheets(spark: SparkSession, folder: str) -> DataFrame:
     return landed.check_sheets(rows)
 
 
-def quarantine_bad_files(spark: SparkSession, folder: str) -> DataFrame:
-    ld = _t(spark, folder, "landed_workbooks")
-    books = sorted(expected_sheets())
-    rows = landed.decoded(landed.files_named(ld, books))
-    return landed.quarantine_bad_files(ld, rows)
-
-
 def licensed_products_history(spark: SparkSession, folder: str) -> DataFrame:
     ld, rows = _decoded_landed(spark, folder, [preset("licensed_products").workbook])
     return landed.history(ld, rows)

@@ -337,3 +337,52 @@ def stream_current_datasets(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "stream_current_datasets")
     files = stream_table(spark, folder, "landed_workbooks")
     return run_current_datasets(spark, files, os.path.join(root, "table"), os.path.join(root, "ckpt"))
+
+
+SNAPSHOTS = "source string, version string, path string, seen_at timestamp_ntz, awaited string"
+
+
+def _latest_writer(root: str, order: tuple[str, ...]):
+    """Keep the latest row of every source and version, one generation a batch."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = latest(batch.sparkSession, root, batch_id)
+        rows = batch if before is None else batch.unionByName(before)
+        best = rows.groupBy("source", "version").agg(F.max(F.struct(*order)).alias("latest"))
+        best.select("source", "version", "latest.*").write.mode("overwrite").parquet(storage.numbered(root, "gen", batch_id))
+
+    return write
+
+
+def current_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's snapshot: its latest linked version that has landed, and the one it waits for."""
+    seen, files = latest(spark, os.path.join(root, "seen")), latest(spark, os.path.join(root, "landed"))
+    if seen is None:
+        return local_table(spark, [], SNAPSHOTS)
+    both = seen.withColumn("path", F.lit(None).cast("string")) if files is None else seen.join(files.drop("landed_at"), ["source", "version"], "left")
+    order = F.struct("observed_at", "seq")
+    row = F.struct("version", "path", F.col("observed_at").alias("seen_at"))
+    last = both.groupBy("source").agg(F.max_by(row, F.when(F.col("path").isNotNull(), order)).alias("now"), F.max_by(row, order).alias("newest"))
+    return last.select("source", "now.*", F.when(F.col("newest.path").isNull(), F.col("newest.version")).alias("awaited"))
+
+
+def run_refresh_stream(
+    spark: SparkSession, pages: DataFrame, files: DataFrame, root: str, checkpoint: str, trigger_once: bool = False
+) -> DataFrame:
+    """Follow captured pages and landed files as two streams; returns every source's current snapshot.
+
+    Each stream keeps one row per source and version, so they may run apart and in any order.
+    """
+    seen = pages.select("source", "version", "observed_at", "seq")
+    _run(seen, _latest_writer(os.path.join(root, "seen"), ("observed_at", "seq")), os.path.join(checkpoint, "seen"), trigger_once)
+    landed = files.select("source", "version", "landed_at", "path")
+    _run(landed, _latest_writer(os.path.join(root, "landed"), ("landed_at", "path")), os.path.join(checkpoint, "landed"), trigger_once)
+    return current_refresh(spark, root)
+
+
+def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Current snapshot of every source from streams of page captures and landed files."""
+    root = scratch_path(spark, "stream_refresh")
+    pages = page_stream(stream_table(spark, folder, "listing_pages"))
+    files = stream_table(spark, folder, "landed_workbooks")
+    return run_refresh_stream(spark, pages, files, os.path.join(root, "table"), os.path.join(root, "ckpt"))

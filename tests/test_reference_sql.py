@@ -6,7 +6,8 @@ import os
 import pytest
 
 from helpers import assert_same, duck, spark_rows
-from pubsheets import queries as Q
+from pubsheets import queries
+from pubsheets.plans import jobs
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
                        "pubsheets", "operators", "sql")
@@ -21,5 +22,5 @@ def test_query_matches_reference_sql(spark, request, name, which):
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
         expected = con.execute(f.read()).fetchall()
     cols = [c[0] for c in con.description]
-    got = spark_rows(getattr(Q, name)(spark, folder), cols)
+    got = spark_rows((getattr(jobs, name, None) or getattr(queries, name))(spark, folder), cols)
     assert_same(got, expected)
