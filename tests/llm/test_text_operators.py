@@ -1,16 +1,19 @@
 """Quality, tokens, personal data, URLs and mixing: brute force, round trips and held-out accuracy."""
 
+import itertools
 import math
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import tiktoken
 from odd_documents import frame, odd_rows, prose
 from pyspark.sql import functions as F
 
 from pubsheets.llm import byte_bpe, mixing, personal_data, quality_classifier, quality_rules, token_counts, url_filters
+from pubsheets.llm.tagger import Tagger, reconcile
 
 LABELS = "doc_id long, quality int"
 
@@ -84,6 +87,13 @@ def test_encoding_equals_tiktoken_and_decodes_back(spark):
         (i, tuple(own.encode_ordinary(t or ""))) for i, t, *_ in odd_rows())
 
 
+def test_encoding_keeps_odd_columns(spark):
+    df = frame(spark).selectExpr("*", "1 as `a.b`", "'old' as token_ids")
+    got = byte_bpe.encode(df, byte_bpe.default_vocabulary())
+    assert got.columns == df.columns and got.schema["token_ids"].dataType.typeName() == "array"
+    assert mixing.mix(df).columns == df.columns and mixing.mix(df).count() > 0
+
+
 def test_section_tokens_add_up_to_the_document(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
     own = tiktoken.Encoding("t", pat_str=byte_bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(byte_bpe.read_ranks(path))},
@@ -94,6 +104,9 @@ def test_section_tokens_add_up_to_the_document(spark):
         parts = sorted((r for r in got if r["doc_id"] == i), key=lambda r: r["section"])
         assert "".join((t or "")[r["start"] : r["end"]] for r in parts) == (t or "")
         assert sum(r["n_tokens"] for r in parts) == len(own(t or ""))
+    # White space alone, long enough to exhaust a recursive matcher.
+    wide = token_counts.section_tokens(frame(spark, [(1, " " * 2_000_000 + "x", "en", "a")]), F.array("text"), path).collect()
+    assert [r["end"] for r in wide] == [2_000_001] and wide[0]["n_tokens"] > 1
     fields = token_counts.section_tokens(frame(spark, [(1, "lo world", "hel", None)]), F.array("lang", "text", "source"), path)
     assert [(r["start"], r["end"], r["n_tokens"], r["n_crossing"]) for r in fields.orderBy("section").collect()] == [
         (0, 3, 0, 0), (3, 11, 2, 1), (11, 11, 0, 0)]
@@ -120,6 +133,56 @@ def test_patterns_and_tagger_find_personal_data(spark):
     assert rows[2]["patterns"] == rows[2]["added"] == []
 
 
+def test_very_long_runs_and_lists_of_personal_data():
+    # Addresses are made up for the test.
+    assert personal_data.pattern_spans("0" * 5000 + ".1.1.1") == [("ip", 0, 5006)]
+    assert personal_data.pattern_spans("1" * 5000 + ".1.1.1") == []
+    spans = [(k, 10 * i, 10 * i + 7) for i in range(100_000) for k in ("email", "phone")]
+    assert reconcile(spans) == [(k, a, b) for k, a, b in spans if k == "email"]
+    text = "a@b.org " * 100_000
+    known = personal_data.pattern_spans(text)
+    assert len(known) == 100_000 and personal_data.added_spans(Tagger(personal_data.KINDS, hidden=2), [text], [known]) == [[]]
+
+
+def test_long_texts_are_tagged_like_short_ones():
+    # Keys are made up for the test.
+    value, tagger = "0a1b2c3d" * 5, personal_data.trained_tagger()
+    for before in range(0, 2000, 97):
+        text = "word " * (before // 5) + f'token = "{value}"' + " more" * 300
+        assert value in [text[a:b] for _, a, b in tagger.find([text, "x", ""])[0]], before
+
+
+def test_decoding_equals_a_plain_search():
+    r = np.random.default_rng(1)
+    tagger = Tagger(("a", "b"), hidden=3, seed=2)
+    tagger.p["next"] = r.normal(size=(5, 5)).astype(np.float32)
+    tagger.p["out"] *= 20
+    x = r.integers(0, 100, (5, 40)).astype(np.uint8)
+    _, scores = tagger._scores(x)
+    for k, tags in enumerate(tagger.decode(x).T):
+        value = lambda path: sum(scores[t, k, p] for t, p in enumerate(path)) + sum(tagger.p["next"][a, b] for a, b in itertools.pairwise(path))
+        assert abs(value(tags) - max(map(value, itertools.product(range(5), repeat=5)))) < 1e-4
+
+
+def test_copies_follow_a_poisson_distribution(spark):
+    for rate in (0.3, 4.0, 90.0, 20_000.0, 2_000_000.0):
+        row = spark.range(1).select(mixing.poisson_steps(F.lit(rate)).alias("s")).first()["s"]
+        for i in range(0, len(row["steps"]), max(1, len(row["steps"]) // 50)):
+            n = row["first"] + i
+            # The distribution function, summed downwards from n until nothing is added.
+            want, k, log_p = 0.0, n, n * math.log(rate) - rate - math.lgamma(n + 1)
+            while k >= 0 and (k > rate or log_p > -60):
+                want, log_p, k = want + math.exp(log_p), log_p + math.log(max(k, 1)) - math.log(rate), k - 1
+            assert abs(row["steps"][i] - want) < 1e-6, (rate, n)
+    copies = mixing.mix(spark.createDataFrame([(i, "x" * (100 if i < 20_000 else 50), "ab"[i // 20_000]) for i in range(22_000)],
+                                              "doc_id long, text string, source string"), weights={"a": 10, "b": 1})
+    n = Counter(Counter(r["doc_id"] for r in copies.select("doc_id", "source").collect() if r["source"] == "a").values())
+    rate = 10 / 11 * (2_000_000 + 100_000) / 2_000_000
+    for k in range(1, 5):
+        want = 20_000 * math.exp(-rate) * rate**k / math.factorial(k)
+        assert abs(n[k] - want) < 5 * math.sqrt(want), k
+
+
 def test_tagger_finds_addresses_and_passwords_without_digits():
     # Addresses and passwords are made up for the test.
     values = ["jane.doe [at] mail [dot] com", "anna7 [at] hospital [dot] example.org", "correct-horse-battery"]
