@@ -7,7 +7,8 @@ that byte-level BPE merges, in the same order. Texts are cut into pre-tokens by
 the split pattern and each is encoded by itself; a pre-token that is a token as a
 whole is that token. Decoding maps ids back to their bytes.
 
-A null text counts as empty and has no ids. An id outside the vocabulary fails.
+A null text counts as empty and has no ids. Repeated rows are encoded one by one, and an
+empty table gives an empty result. An id outside the vocabulary fails.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pubsheets.llm.common import fresh
 from pubsheets.session import ship_package
 from pubsheets.sources.tables import read_table
 
@@ -113,36 +113,36 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-# Arrow types of the columns that this module adds.
+# Types of the columns that this module adds.
 RESULT = {
-    "token_ids": pa.list_(pa.int32()),
-    "round_trip": pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]),
+    "token_ids": (pa.list_(pa.int32()), "array<int>"),
+    "round_trip": (pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]),
+                   "struct<n_tokens: long, ids_sha256: string, decoded_sha256: string>"),
 }
 
 
-def _with_codec(docs: DataFrame, text_col: str, vocabulary: str, schema: T.StructType, columns) -> DataFrame:
-    """``docs`` with the columns that ``columns(codec, ids)`` gives for each text's ids."""
+def _with_codec(docs: DataFrame, text_col: str, vocabulary: str, own: str, columns) -> DataFrame:
+    """``docs`` with column ``own``, which ``columns(codec, ids)`` gives for each text's ids, in place of an older one."""
     spark = docs.sparkSession
     ship_package(spark)
     tokens = read_ranks(vocabulary)
     shared = spark.sparkContext.broadcast((tokens, sentencepiece_model(tokens)))
-    own = schema[len(schema) - 1].name
-    rest, (text,) = docs.columns, fresh(docs, "text_to_encode")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(*shared.value)
         for b in batches:
-            rows = [columns(codec, codec.encode(t.as_py())) for t in b.column(text)]
-            made = pa.array(rows, RESULT[own])
-            yield pa.RecordBatch.from_arrays([*(b.column(c) for c in range(len(rest))), made], names=[*rest, own])
+            rows = [columns(codec, codec.encode(t.as_py())) for t in b.column("text")]
+            yield pa.RecordBatch.from_arrays([b.column("row"), pa.array(rows, RESULT[own][0])], names=["row", own])
 
-    return docs.select("*", F.coalesce(F.col(text_col), F.lit("")).alias(text)).mapInArrow(encoded, schema)
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != own])
+    shaped = docs.select(rest.alias("row"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    schema = T.StructType([shaped.schema["row"], *T.StructType.fromDDL(f"{own} {RESULT[own][1]}")])
+    return shaped.mapInArrow(encoded, schema).select("row.*", own)
 
 
 def encode(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``, an array of integers."""
-    schema = T.StructType([*docs.schema, T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
-    return _with_codec(docs, text_col, vocabulary, schema, lambda codec, ids: ids)
+    """``docs`` with ``token_ids``, an array of integers; an older column of that name is replaced."""
+    return _with_codec(docs, text_col, vocabulary, "token_ids", lambda codec, ids: ids)
 
 
 def _digests(codec: Codec, ids: list[int]) -> dict:
@@ -152,9 +152,7 @@ def _digests(codec: Codec, ids: list[int]) -> dict:
 
 def round_trips(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``round_trip``: the number of ids, and digests of the ids and of the bytes decoded from them."""
-    result = T.StructType().add("n_tokens", "long").add("ids_sha256", "string").add("decoded_sha256", "string")
-    schema = T.StructType([*docs.schema, T.StructField("round_trip", result)])
-    return _with_codec(docs, text_col, vocabulary, schema, _digests)
+    return _with_codec(docs, text_col, vocabulary, "round_trip", _digests)
 
 
 def default_vocabulary() -> str:

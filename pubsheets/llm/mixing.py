@@ -15,6 +15,8 @@ empty result.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,17 +52,26 @@ def repetition_rates(docs: DataFrame, source_col: str = "source", text_col: str
 
 
 def poisson_steps(rate: Column) -> Column:
-    """The distribution function of a Poisson variable at 0, 1, 2, ... up to where it is 1 in double precision."""
-    start = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("steps"))
+    """The distribution function of a Poisson variable where it is neither 0 nor 1 in double precision.
+
+    A struct of ``first``, a count, and ``steps``, the function there and at the counts that follow. Work grows
+    with the rate, as the steps span some twenty standard deviations.
+    """
+    reach = 10 * F.sqrt(rate) + 20
+    first = F.greatest(F.floor(rate - reach), F.lit(0)).cast("int")
+    n = F.greatest(first, F.lit(1)).cast("double")
+    # Stirling's series for the factorial; the first count is 0 or large, so it is exact enough.
+    factorial = n * F.ln(n) - n + 0.5 * F.ln(2 * math.pi * n) + 1 / (12 * n) - 1 / (360 * n * n * n)
+    log_p = F.when(first == 0, -rate).otherwise(n * F.ln(rate) - rate - factorial)
+    start = F.struct(log_p.alias("log_p"), F.exp(log_p).alias("sum"), F.array(F.exp(log_p)).alias("steps"))
 
     def add(acc: Column, k: Column) -> Column:
         log_p = acc["log_p"] + F.ln(rate) - F.ln(k.cast("double"))
         total = acc["sum"] + F.exp(log_p)
         return F.struct(log_p.alias("log_p"), total.alias("sum"), F.concat(acc["steps"], F.array(total)).alias("steps"))
 
-    last = F.ceil(rate + 10 * F.sqrt(rate) + 20).cast("int")
-    steps = F.aggregate(F.sequence(F.lit(1), last), start, add, lambda acc: acc["steps"])
-    return F.when(rate > 0, steps).otherwise(F.array(F.lit(1.0)))
+    steps = F.aggregate(F.sequence(first + 1, F.ceil(rate + reach).cast("int")), start, add, lambda acc: acc["steps"])
+    return F.struct(F.when(rate > 0, first).otherwise(0).alias("first"), F.when(rate > 0, steps).otherwise(F.array(F.lit(1.0))).alias("steps"))
 
 
 def uniform(*cols: Column) -> Column:
@@ -79,12 +90,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
     identity = [F.col(id_col), F.when(F.col(id_col).isNull(), F.col(text_col))]
     joined = docs.join(rates, docs[source_col].eqNullSafe(rates[source]))
     drawn = joined.withColumn(order, uniform(F.lit(seed), *identity))
-    n = F.size(F.filter(steps_col, lambda c: c <= F.col(order)))
+    n = F.col(steps_col)["first"] + F.size(F.filter(F.col(steps_col)["steps"], lambda c: c <= F.col(order)))
     copies = drawn.withColumn(copy, n).filter(F.col(copy) > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy))))
     shuffled = copies.withColumn(order, F.xxhash64(F.lit(seed), F.lit("order"), F.col(copy), *identity))
     shuffled = shuffled.repartition(order).sortWithinPartitions(order)
     extra = [F.col(copy).alias(copy_col)] if copy_col else []
-    return shuffled.select(*[docs[c] for c in docs.columns], *extra)
+    return shuffled.select(*[docs[f"`{c}`"] for c in docs.columns], *extra)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ holds its last byte, so a space belongs to the word after it; the counts of all
 sections add up to the document's.
 
 A null document or section counts as empty. An empty document has one empty section
-with no tokens, a document with an empty list of sections has none.
+with no tokens, a document with an empty list of sections has none. Repeated rows are counted one
+by one, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,12 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pubsheets.llm.byte_bpe import PATTERN, read_ranks
+from pubsheets.llm.byte_bpe import Codec, read_ranks, sentencepiece_model
 from pubsheets.session import ship_package
 from pubsheets.sources.tables import read_table
 
@@ -54,19 +54,18 @@ def section_tokens(docs: DataFrame, sections: Column, vocabulary: str, id_col: s
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(read_ranks(vocabulary))
+    ranks = read_ranks(vocabulary)
+    shared = spark.sparkContext.broadcast((ranks, sentencepiece_model(ranks)))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value
-        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)},
-                                   special_tokens={}).encode_ordinary
-        size = np.array([len(t) for t in tokens])
+        codec = Codec(*shared.value)
+        size = np.array([len(t) for t in codec.tokens])
         for b in batches:
             columns = [[], [], [], []]
             for parts in b.column("parts").to_pylist():
                 chars = np.cumsum([len(p) for p in parts], dtype=np.int64)
                 ends = np.cumsum([len(p.encode()) for p in parts], dtype=np.int64)
-                token_ends = np.cumsum(size[np.array(encode("".join(parts)), np.int64)])
+                token_ends = np.cumsum(size[np.array(codec.encode("".join(parts)), np.int64)])
                 for column, values in zip(columns, (np.concatenate(([0], chars[:-1])) if parts else chars, chars, *attribute(token_ends, ends))):
                     column.append(values)
             yield pa.RecordBatch.from_arrays([b.column("id"), *(pa.array(c, LONGS) for c in columns)], names=["id", *COUNTS])
