@@ -1,0 +1,72 @@
+"""Runs a bidirectional LSTM over batches of symbol sequences with onnxruntime.
+
+The model is written as an ONNX file of two steps: look up each symbol's vector, then
+read the vectors in both directions. The few messages of that format are encoded here.
+"""
+
+from __future__ import annotations
+
+from functools import lru_cache
+
+import numpy as np
+import onnxruntime
+
+FLOAT, INT32 = 1, 6
+
+
+def _number(n: int) -> bytes:
+    out = b""
+    while n > 127:
+        out += bytes([n & 127 | 128])
+        n >>= 7
+    return out + bytes([n])
+
+
+def _field(key: int, value: int | str | bytes) -> bytes:
+    """One field of a protocol buffer message."""
+    if isinstance(value, int):
+        return _number(key << 3) + _number(value)
+    value = value.encode() if isinstance(value, str) else value
+    return _number(key << 3 | 2) + _number(len(value)) + value
+
+
+def _weights(name: str, a: np.ndarray) -> bytes:
+    dims = b"".join(_field(1, d) for d in a.shape)
+    return dims + _field(2, FLOAT) + _field(8, name) + _field(9, np.ascontiguousarray(a, "<f4").tobytes())
+
+
+def _node(op: str, inputs: tuple[str, ...], output: str, attributes: tuple[bytes, ...] = ()) -> bytes:
+    return b"".join(_field(1, i) for i in inputs) + _field(2, output) + _field(4, op) + b"".join(_field(5, a) for a in attributes)
+
+
+def _array(name: str, kind: int, dims: tuple[str, ...]) -> bytes:
+    shape = b"".join(_field(1, _field(2, d)) for d in dims)
+    return _field(1, name) + _field(2, _field(1, _field(1, kind) + _field(2, shape)))
+
+
+def lstm_model(vectors: np.ndarray, into: np.ndarray, back: np.ndarray) -> bytes:
+    """The model file. ``into`` and ``back`` are (direction, gate unit, input or hidden unit), gates in the order input, output, forget, cell."""
+    units = _field(1, "hidden_size") + _field(3, back.shape[2]) + _field(20, 2)
+    both = _field(1, "direction") + _field(4, "bidirectional") + _field(20, 3)
+    graph = [
+        _field(1, _node("Gather", ("vectors", "symbols"), "read")),
+        _field(1, _node("LSTM", ("read", "into", "back"), "states", (units, both))),
+        _field(2, "lstm"),
+        *[_field(5, _weights(n, a)) for n, a in (("vectors", vectors), ("into", into), ("back", back))],
+        _field(11, _array("symbols", INT32, ("time", "text"))),
+        _field(12, _array("states", FLOAT, ("time", "direction", "text", "unit"))),
+    ]
+    return _field(1, 8) + _field(8, _field(1, "") + _field(2, 14)) + _field(7, b"".join(graph))
+
+
+@lru_cache(maxsize=2)
+def _session(model: bytes) -> onnxruntime.InferenceSession:
+    options = onnxruntime.SessionOptions()
+    # Spark runs one task per core already.
+    options.intra_op_num_threads = options.inter_op_num_threads = 1
+    return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+
+
+def lstm_states(model: bytes, symbols: np.ndarray) -> np.ndarray:
+    """Hidden states (time, direction, text, unit) for symbols (time, text)."""
+    return _session(model).run(None, {"symbols": symbols.astype(np.int32)})[0]

@@ -1,8 +1,9 @@
-"""A character tagger: bidirectional LSTM with CRF transitions, in numpy.
+"""A character tagger: bidirectional LSTM with CRF transitions, trained in numpy.
 
 Trained from texts with labelled spans. Characters are read one by one; the two
 LSTM directions give each tag a score at each position, and the transition scores of
-a linear-chain CRF decide which tags may follow each other.
+a linear-chain CRF decide which tags may follow each other. Trained weights read texts
+through onnxruntime, which takes about half the time.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from functools import cache
 
 import numpy as np
 
+from pubsheets.llm.onnx_lstm import lstm_model, lstm_states
+
 # Characters of a training text.
 WINDOW = 96
 # Long texts are read in windows of this size, which share ``OVERLAP`` characters with the next.
@@ -20,6 +23,8 @@ READ, OVERLAP = 480, 48
 # Windows read at once.
 TOGETHER = 256
 HIDDEN = 16
+# Size of the vector that stands for a character.
+VECTOR = 16
 PAD, UPPER, LOWER, SPACE, OTHER = range(5)
 SYMBOLS = 5 + 95
 
@@ -62,12 +67,13 @@ class Tagger:
         tags, r = 1 + 2 * len(self.kinds), np.random.default_rng(seed)
         draw = lambda *shape: (r.standard_normal(shape) * 0.2).astype(np.float32)
         self.p = {"out": draw(2 * hidden, tags), "bias": np.zeros(tags, np.float32), "next": np.zeros((tags, tags), np.float32)}
+        self.p["symbols"] = draw(SYMBOLS, VECTOR) * 5
         for side in ("f", "b"):
-            self.p["x" + side], self.p["h" + side] = draw(SYMBOLS, 4 * hidden), draw(hidden, 4 * hidden)
+            self.p["x" + side], self.p["h" + side] = draw(VECTOR, 4 * hidden), draw(hidden, 4 * hidden)
 
     def _lstm(self, x: np.ndarray, side: str, keep: list | None = None) -> np.ndarray:
         """Hidden states (time, text, unit); ``keep`` gets what the gradient needs."""
-        wx, wh = self.p["x" + side], self.p["h" + side]
+        wx, wh = self.p["symbols"] @ self.p["x" + side], self.p["h" + side]
         n = wh.shape[0]
         h = c = np.zeros((x.shape[1], n), np.float32)
         out = np.empty((*x.shape, n), np.float32)
@@ -83,9 +89,10 @@ class Tagger:
                 keep.append((*before, i, f, o, g, squashed))
         return out
 
-    def _lstm_gradient(self, x: np.ndarray, side: str, kept: list, d_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        wh = self.p["h" + side]
-        d_wx, d_wh = np.zeros_like(self.p["x" + side]), np.zeros_like(wh)
+    def _lstm_gradient(self, x: np.ndarray, side: str, kept: list, d_out: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the symbols' vectors, and the weights of input and hidden units."""
+        symbols, wx, wh = self.p["symbols"], self.p["x" + side], self.p["h" + side]
+        d_read, d_wh = np.zeros((SYMBOLS, wx.shape[1]), np.float32), np.zeros_like(wh)
         d_h = d_c = 0
         for t in range(len(x) - 1, -1, -1):
             h, c, i, f, o, g, squashed = kept[t]
@@ -93,9 +100,9 @@ class Tagger:
             d_c = d_h * o * (1 - squashed**2) + d_c
             d_z = np.concatenate((d_c * g * i * (1 - i), d_c * c * f * (1 - f), d_h * squashed * o * (1 - o), d_c * i * (1 - g**2)), axis=1)
             d_wh += h.T @ d_z
-            d_wx += np.eye(SYMBOLS, dtype=np.float32)[x[t]].T @ d_z
+            d_read += np.eye(SYMBOLS, dtype=np.float32)[x[t]].T @ d_z
             d_h, d_c = d_z @ wh.T, d_c * f
-        return d_wx, d_wh
+        return d_read @ wx.T, symbols.T @ d_read, d_wh
 
     def _scores(self, x: np.ndarray, keep: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
         f, b = keep or (None, None)
@@ -130,8 +137,9 @@ class Tagger:
         d_hidden = d_e @ self.p["out"].T
         half = hidden.shape[2] // 2
         grad = {"out": hidden.reshape(len(flat), -1).T @ flat, "bias": flat.sum(axis=0), "next": d_move / n}
-        grad["xf"], grad["hf"] = self._lstm_gradient(x, "f", kept[0], d_hidden[:, :, :half])
-        grad["xb"], grad["hb"] = self._lstm_gradient(x[::-1], "b", kept[1], d_hidden[::-1, :, half:])
+        ahead_symbols, grad["xf"], grad["hf"] = self._lstm_gradient(x, "f", kept[0], d_hidden[:, :, :half])
+        back_symbols, grad["xb"], grad["hb"] = self._lstm_gradient(x[::-1], "b", kept[1], d_hidden[::-1, :, half:])
+        grad["symbols"] = ahead_symbols + back_symbols
         return float((total - gold).mean()), grad
 
     def train(self, texts: Sequence[str], spans: Sequence[Sequence[tuple[str, int, int]]],
@@ -164,51 +172,57 @@ class Tagger:
         return losses
 
     def _read(self, x: np.ndarray) -> np.ndarray:
-        """The tag scores of ``_scores`` as (time, tag, text), without what training needs.
-
-        Both directions advance in one step, and texts lie along the last axis, where numpy is fastest.
-        """
+        """The tag scores of ``_scores`` as (time, tag, text), without what training needs."""
         n = self.p["hf"].shape[0]
-        # A sigmoid is a tanh of half its argument, so that one call serves all gates.
-        half = np.repeat(np.array([0.5, 0.5, 0.5, 1], np.float32), n)[:, None]
-        wx, wh = (np.stack([self.p[k + side].T * half for side in "fb"]) for k in "xh")
-        steps, texts = x.shape
-        h, c = (np.zeros((2, n, texts), np.float32) for _ in range(2))
-        z, seen = (np.empty((2, 4 * n, texts), np.float32) for _ in range(2))
-        out = np.empty((2, steps, n, texts), np.float32)
-        for t in range(steps):
-            for side, at in ((0, t), (1, steps - 1 - t)):
-                np.take(wx[side], x[at], axis=1, out=seen[side], mode="clip")
-            np.matmul(wh, h, out=z)
-            z += seen
-            np.tanh(z, out=z)
-            gates, g = z[:, : 3 * n], z[:, 3 * n :]
-            gates += 1
-            gates *= 0.5
-            c *= gates[:, n : 2 * n]
-            g *= gates[:, :n]
-            c += g
-            np.tanh(c, out=h)
-            h *= gates[:, 2 * n :]
-            out[0, t], out[1, steps - 1 - t] = h
+        # Gates are stored as input, forget, output, cell.
+        order = np.concatenate([np.arange(n) + g * n for g in (0, 2, 1, 3)])
+        into, back = (np.stack([self.p[k + side].T[order] for side in "fb"]) for k in "xh")
+        states = lstm_states(lstm_model(self.p["symbols"], into, back), x).transpose(0, 1, 3, 2)
         weights = self.p["out"].T
-        return weights[:, :n] @ out[0] + weights[:, n:] @ out[1] + self.p["bias"][:, None]
+        return weights[:, :n] @ states[:, 0] + weights[:, n:] @ states[:, 1] + self.p["bias"][:, None]
+
+    def _open(self, scores: np.ndarray) -> np.ndarray:
+        """Where (time, text) a span may lie; everywhere else the best path is outside.
+
+        By staying outside a path gives up at most its best score at each position and the
+        best moves into, within and out of spans. No best path has a span that gains nothing by this bound.
+        """
+        move = self.p["next"] - self.p["next"][0, 0]
+        within = move[1:, 1:].max()
+        gain = np.cumsum(scores[:, 1:].max(axis=1) - scores[:, 0] + within, axis=0, dtype=np.float64)
+        before = np.minimum.accumulate(np.concatenate((np.zeros_like(gain[:1]), gain[:-1])), axis=0)
+        after = np.maximum.accumulate(gain[::-1], axis=0)[::-1]
+        # A span at either end of the text lacks one of the two moves.
+        ends = max(move[0, 1:].max(), 0) + max(move[1:, 0].max(), 0) - within
+        return after - before + ends > -1e-3
 
     def decode(self, x: np.ndarray) -> np.ndarray:
-        """The best tags (time, text) of encoded windows, by Viterbi."""
-        best, move = self._read(x), self.p["next"]
-        outside = best[0, 0].copy()
-        for before, now in zip(best, best[1:]):
-            outside += move[0, 0]
-            outside += now[0]
-            now += (before[:, None] + move[:, :, None]).max(axis=0)
-        tags = np.zeros(x.shape, np.int64)
-        # Most texts have no span: only where another path beats the one outside is it followed back.
-        some = np.flatnonzero(best[-1].max(axis=0) > outside)
-        best = best[:, :, some]
-        tags[-1, some] = best[-1].argmax(axis=0)
-        for t in range(len(x) - 1, 0, -1):
-            tags[t - 1, some] = (best[t - 1] + move[:, tags[t, some]]).argmax(axis=0)
+        """The best tags (time, text) of encoded windows, by Viterbi over the stretches that may hold spans."""
+        scores, move, steps = self._read(x), self.p["next"], len(x)
+        tags = np.zeros(x.shape, np.int8)
+        is_open = np.zeros((x.shape[1], steps + 2), np.int8)
+        is_open[:, 1:-1] = self._open(scores).T
+        turns = np.diff(is_open, axis=1)
+        (text, first), (_, last) = np.nonzero(turns == 1), np.nonzero(turns == -1)
+        # A stretch takes in the position outside on either side, if there is one.
+        first, last = np.maximum(first - 1, 0), np.minimum(last, steps - 1)
+        size = last - first + 1
+        by_size = np.argsort(size, kind="stable")
+        # Stretches of like length are read together.
+        for some in np.split(by_size, np.searchsorted(size[by_size], 2 ** np.arange(3, 12))):
+            if not len(some):
+                continue
+            own, lo, end = text[some], first[some], size[some] - 1
+            at = np.minimum(lo + np.arange(end.max() + 1)[:, None], steps - 1)
+            best = np.ascontiguousarray(scores[at, :, own].transpose(0, 2, 1))
+            for before, now in zip(best, best[1:]):
+                now += (before[:, None] + move[:, :, None]).max(axis=0)
+            tag = np.zeros(len(some), np.int64)
+            for t in range(len(best) - 1, -1, -1):
+                follow = best[t] + np.where(t < end, move[:, tag], 0)
+                tag = np.where(t <= end, follow.argmax(axis=0), 0)
+                inside = np.flatnonzero(tag)
+                tags[lo[inside] + t, own[inside]] = tag[inside]
         return tags
 
     def find(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
