@@ -61,6 +61,12 @@ def cheapest_equivalents(spark: SparkSession, folder: str) -> DataFrame:
     return products.cheapest_equivalents(_current_rows(spark, folder))
 
 
+def link_price_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The price list's medicine names linked to those of the archived product lists."""
+    cleaned = sheets.cleaned_rows(read_table(spark, folder, "sheet_rows"))
+    return products.link_price_names(stage_table(cleaned.select("dataset", "values"), "archived-rows", "dataset"))
+
+
 STATES = "dataset string, source string, path string, landed_at timestamp_ntz, column string, state string, fits int, n_values long"
 
 

@@ -1,14 +1,16 @@
 """Reports over cleaned rows, landed files and sightings, against plain Python over the same rows."""
 
 import json
+import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from helpers import assert_same, spark_rows
 from pubsheets import queries
-from pubsheets.operators import sheets
+from pubsheets.operators import products, sheets
 from pubsheets.plans import history, jobs
 from pubsheets.specs import PRESETS, preset
 from pubsheets.streaming import feeds
@@ -121,11 +123,55 @@ def test_versions_of_licensed_products(spark, tmp_dir):
                 [("t", at("t", 2), "v2", at("t", 1), "v1")])
 
 
+def most_similar(names, others):
+    """Every pair of names compared: (name, match, similarity) of the best matches, ties included."""
+    folded = {n: n.replace("İ", "I").replace("ı", "i").upper() for n in names | others}
+    words = {n: frozenset(re.findall(r"[^\W\d_]+", f)) for n, f in folded.items()}
+    numbers = {n: Counter(re.findall("[0-9]+", f)) for n, f in folded.items()}
+    held = Counter(w for own in words.values() for w in own)
+    weight = lambda some: math.fsum(math.log(1 + len(words) / held[w]) for w in some)
+    out = []
+    for a in names:
+        found = {b: weight(words[a] & words[b]) / weight(words[a] | words[b])
+                 for b in others if words[a] & words[b] and numbers[a] == numbers[b]}
+        best = max(found.values(), default=0)
+        if best < 0.5 - 1e-9:
+            out.append((a, None, None))
+        else:
+            out += [(a, b, round(s, 6)) for b, s in found.items() if s >= best - 1e-9]
+    return out
+
+
+def rounded(rows):
+    return [(a, b, s and round(s, 6)) for a, b, s in rows]
+
+
+def test_price_names_of_the_archive(spark, archive):
+    folder, rows = archive
+    listed = {n for d in ("licensed_products", "active_erecete", "inactive_erecete") for n in values(rows, d, "urun_adi")}
+    got = spark_rows(history.link_price_names(spark, folder), ["price_name", "product_name", "similarity"])
+    assert_same(rounded(got), most_similar(set(values(rows, "prices", "ilac_adi")), listed))
+
+
+def test_similar_names(spark):
+    # Invented medicine names.
+    r = random.Random(4)
+    stems = ["PAROL", "Parol", "kalsiyum", "KALSİYUM", "ılaç", "forte", "plus", "ŞURUP", "tablet", "Tablet", "film", "mg", "ß", "𐐀x"]
+    name = lambda: " ".join(r.choices(stems, weights=range(1, 15), k=r.randint(0, 5)) + r.choices(["", "5", "10", "5/10", "05", "-"], k=1))
+    names, others = ({name() for _ in range(n)} | {"", "PAROL 5 5 mg"} for n in (150, 250))
+    table = lambda some: spark.createDataFrame([(n,) for n in some], "name string")
+    got = spark_rows(products.link_names(table(names), table(others)), ["name", "match", "similarity"])
+    assert_same(rounded(got), most_similar(names, others))
+    empty = table(set())
+    assert {(m, s) for _, m, s in spark_rows(products.link_names(table(names), empty))} == {(None, None)}
+    assert products.link_names(empty, table(others)).count() == 0
+
+
 def test_cheapest_equivalents(spark, tmp_dir):
-    products = workbook_bytes([(LIC_SHEET, {5: ["ETKİN MADDE", "ÜRÜN ADI"], 6: ["e", "A"], 7: ["e", "B"], 8: ["e", "A"], 9: ["f", "C"], 10: [None, "D"], 11: ["e", "Ç"]})])
+    medicines = workbook_bytes([(LIC_SHEET, {5: ["ETKİN MADDE", "ÜRÜN ADI"], 6: ["e", "A"], 7: ["e", "B"], 8: ["e", "A"], 9: ["f", "C"], 10: [None, "D"], 11: ["e", "Ç"]})])
     price = workbook_bytes([("REFERANS BAZLI İLAÇ LİSTESİ", {
         1: ["İLAÇ ADI", "GERÇEK KAYNAK FİYAT"], 2: ["A", "1.234,50 TL"], 3: ["A", 20.5], 4: ["B", "20,5"], 5: ["Ç", "0"], 6: ["C", "1,2,3"], 7: ["B", "x"]})])
-    write_landed(spark, tmp_dir, [("a", 1, products, LICENSED), ("b", 1, price, "ilac_fiyat_listesi.xlsx")])
+    write_landed(spark, tmp_dir, [("a", 1, medicines, LICENSED), ("b", 1, price, "ilac_fiyat_listesi.xlsx")])
     write_state(spark, tmp_dir, [path("a", 1, LICENSED), path("b", 1, "ilac_fiyat_listesi.xlsx")])
     got = spark_rows(history.cheapest_equivalents(spark, tmp_dir), ["etkin_madde", "urun_adi", "price", "n_products", "cheapest_price", "cheapest"])
     assert_same(got, [("e", "A", 20.5, 3, 20.5, ["A", "B"]), ("e", "B", 20.5, 3, 20.5, ["A", "B"]), ("e", "Ç", None, 3, 20.5, ["A", "B"]),
