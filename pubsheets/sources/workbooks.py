@@ -55,6 +55,7 @@ OUTPUT_BATCH_ROWS = 8192
 # Compressed workbook bytes per decoding task: about a minute of work for one
 # core, so a lost task is cheap to redo and large files do not pile up.
 TARGET_TASK_BYTES = 32 * 1024 * 1024
+LARGEST_TASK_BYTES = 4 * TARGET_TASK_BYTES
 # Tasks per core for a small input, so that uneven files still balance.
 TASKS_PER_CORE = 4
 
@@ -75,23 +76,23 @@ def _decoder(expected: dict[str, list[str]]):
     return run
 
 
-def decode_partitions(files: DataFrame) -> int:
-    """How many decoding tasks to use for ``files``.
+def decode_partitions(files: DataFrame) -> int | None:
+    """How many decoding tasks to use for ``files``; None if they are split well already.
 
     One small job reads only the ``length`` column (or just counts files when
     there is none) and gives one task per ``TARGET_TASK_BYTES`` of compressed
     bytes, at least ``TASKS_PER_CORE`` per core and never more than one task
-    per file.
+    per file. A table that arrives in that many tasks for the cores, none of them above
+    ``LARGEST_TASK_BYTES``, is best decoded where it is read.
     """
-    if "length" in files.columns:
-        row = files.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("b")).first()
-        n_files, n_bytes = row["n"], row["b"] or 0
-        by_size = -(-n_bytes // TARGET_TASK_BYTES)
-    else:
-        n_files = files.count()
-        by_size = 0
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(n_files, max(by_size, cores * TASKS_PER_CORE)))
+    least = files.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
+    size = F.sum("length") if "length" in files.columns else F.lit(None).cast("long")
+    parts = files.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("n"), size.alias("b"))
+    row = parts.agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.sum("b").alias("b"), F.max("b").alias("largest")).first()
+    if row["parts"] >= least and row["largest"] is not None and row["largest"] <= LARGEST_TASK_BYTES:
+        return None
+    by_size = -(-(row["b"] or 0) // TARGET_TASK_BYTES)
+    return max(1, min(row["n"] or 0, max(by_size, least)))
 
 
 def decode_workbooks(
@@ -105,16 +106,17 @@ def decode_workbooks(
     Files named like a spec's workbook get a ``missing_sheet`` marker for each
     spec sheet they lack. ``partitions`` fixes the number of decoding tasks;
     by default it is sized from the files (``decode_partitions``). Spreading files
-    over tasks shuffles their bytes; pass ``spread=False`` where the input is
-    already split well, as files read with ``read_workbook_files`` are.
+    over tasks shuffles their bytes, so it is left out where the input is split well
+    already. ``spread=False`` says so without looking, as for files read with ``read_workbook_files``.
     """
     ship_package(files.sparkSession)
     expected = expected_sheets(specs)
     narrow = files.select("path", "content")
-    if spread:
+    partitions = partitions or (decode_partitions(files) if spread else None)
+    if partitions:
         # An explicit count keeps adaptive execution from merging these partitions
         # back together, since each carries much more work than its bytes tell.
-        narrow = narrow.repartition(partitions or decode_partitions(files), F.xxhash64("path"))
+        narrow = narrow.repartition(partitions, F.xxhash64("path"))
     return narrow.mapInArrow(_decoder(expected), SHEET_ROWS_SCHEMA)
 
 

@@ -123,6 +123,20 @@ def test_versions_of_licensed_products(spark, tmp_dir):
                 [("t", at("t", 2), "v2", at("t", 1), "v1")])
 
 
+def test_spellings_of_headers(spark, archive):
+    folder, _ = archive
+    folded = lambda h: h.replace("İ", "I").replace("ı", "i").upper()
+    files = defaultdict(set)
+    for r in queries.normalize_headers_fold_i(spark, folder).collect():
+        for spec in PRESETS:
+            if (spec.sheet, spec.workbook) == (r["sheet"], r["path"].rsplit("/", 1)[-1]):
+                for header, column in spec.columns:
+                    if r["name"] == folded(header):
+                        files[spec.name, column, r["raw"], r["raw"].strip().upper() == header].add(r["path"])
+    got = spark_rows(queries.header_variants(spark, folder), ["dataset", "column", "raw", "matches_default", "files"])
+    assert_same(got, [(*k, len(paths)) for k, paths in files.items()])
+
+
 def most_similar(names, others):
     """Every pair of names compared: (name, match, similarity) of the best matches, ties included."""
     folded = {n: n.replace("İ", "I").replace("ı", "i").upper() for n in names | others}

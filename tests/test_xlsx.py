@@ -145,6 +145,16 @@ def test_decoding_spreads_files_over_tasks(spark):
     assert got == sorted((p, str(i)) for i, (p, _) in enumerate(files))
 
 
+def test_files_split_well_are_decoded_where_they_are_read(spark):
+    files = [(f"/in/{i}/f.xlsx", 1000, workbook_bytes([("S", {0: [i]})])) for i in range(40)]
+    schema = "path string, length long, content binary"
+    tasks = {n: decode_workbooks(spark.createDataFrame(spark.sparkContext.parallelize(files, n), schema)) for n in (2, 20)}
+    plan = {n: df._jdf.queryExecution().executedPlan().toString() for n, df in tasks.items()}
+    assert "Exchange" in plan[2] and "Exchange" not in plan[20]
+    for df in tasks.values():
+        assert sorted(r["path"] for r in df.collect()) == sorted(p for p, *_ in files)
+
+
 def test_odd_cells_do_not_spoil_a_workbook():
     data = workbook_bytes([("S", {0: [
         "_xD83D__xDE00_", "a_xD83D_b", ("date", 99999999),
