@@ -36,31 +36,46 @@ from pubsheets.specs import PRESETS, preset
 JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
 
+# On a disk, every output file would get a checksum file, and a program would be started four times to set
+# the permissions of both. Other storage doesn't read these options.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Output files that a task writes one after another: opening one takes longer than writing its few rows.
+FILES_PER_TASK = 32
+
+
 def file_id(path_col="path"):
     """Digest of a file path, used as the output partition."""
     return F.sha2(F.col(path_col), 256)
 
 
+def by_file(rows: DataFrame, files: int) -> DataFrame:
+    """Rows of ``files`` output files spread over tasks by ``file``, each file in one task.
+
+    Small rows of many files would otherwise lie in few tasks, which open all the files.
+    """
+    return rows.repartition(max(1, -(-files // FILES_PER_TASK)), "file")
+
+
 def write_jsonl(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """JSON Lines with explicit nulls; partitions present in ``df`` are replaced."""
     w = df.write.mode("overwrite").options(**JSON_OPTIONS)
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        w = w.options(partitionOverwriteMode="dynamic", **PLAIN_FILES).partitionBy(*partition_by)
     w.json(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Lines of text (``value``) by ``file``; the files present in ``lines`` are replaced."""
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").text(path)
+    lines.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **PLAIN_FILES).partitionBy("file").text(path)
 
 
-def clear_output(files: DataFrame, path: str) -> None:
-    """Replace the lines of files that have no rows any more.
+def clear_output(files: DataFrame, path: str, n: int) -> None:
+    """Replace the lines of the ``n`` files that have no rows any more.
 
     Each gets a single blank line, which readers of JSON Lines skip: a partition
     without a line would keep its earlier output.
     """
-    write_lines(files.select(file_id().alias("file"), F.lit("").alias("value")), path)
+    write_lines(by_file(files.select(file_id().alias("file"), F.lit("").alias("value")), n), path)
 
 
 # --- ingestion ---------------------------------------------------------------
@@ -129,20 +144,21 @@ def _clean(spark, rows, out_dir, specs, typed, report_skipped) -> tuple[DataFram
     ok = status.filter("status = 'ok'")
     # One row per dataset at most.
     sizes = {r["dataset"]: r for r in ok.groupBy("dataset").agg(
-        F.max("row_count").alias("most"), F.min("row_count").alias("least")).collect()}
+        F.count_if(F.col("row_count") > 0).alias("filled"), F.count_if(F.col("row_count") == 0).alias("empty")).collect()}
     for spec in specs:
         if spec.name not in sizes:
             continue
         out = os.path.join(out_dir, spec.output_name or spec.name)
-        if sizes[spec.name]["most"]:
+        filled, empty = sizes[spec.name]["filled"], sizes[spec.name]["empty"]
+        if filled:
             if typed:
                 lines = cleaned.filter(F.col("dataset") == spec.name)
-                write_lines(lines.select(file_id().alias("file"), F.col("line").alias("value")), out)
+                write_lines(by_file(lines.select(file_id().alias("file"), F.col("line").alias("value")), filled), out)
             else:
                 d = sheets.dataset_frame(cleaned, spec)
-                write_jsonl(d.select(file_id().alias("file"), *spec.output_columns), out, ["file"])
-        if not sizes[spec.name]["least"]:
-            clear_output(ok.filter((F.col("dataset") == spec.name) & (F.col("row_count") == 0)), out)
+                write_jsonl(by_file(d.select(file_id().alias("file"), *spec.output_columns), filled), out, ["file"])
+        if empty:
+            clear_output(ok.filter((F.col("dataset") == spec.name) & (F.col("row_count") == 0)), out, empty)
     status.write.mode("overwrite").parquet(os.path.join(out_dir, "_load_status"))
     sheets.load_summary(status).write.mode("overwrite").parquet(
         os.path.join(out_dir, "_load_summary")

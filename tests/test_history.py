@@ -1,6 +1,8 @@
 """Versions of small hand-made workbooks: typed output, periods, differences, products."""
 
+import collections
 import datetime as dt
+import glob
 import json
 import os
 
@@ -34,6 +36,20 @@ def write_landed(spark, folder, books):
     spark.createDataFrame(rows, LANDED).write.mode("overwrite").parquet(f"{folder}/landed_workbooks.parquet")
 
 
+def test_output_files_are_spread_over_tasks_and_written_once(spark, tmp_dir):
+    n = 3 * jobs.FILES_PER_TASK
+    for i in range(n):
+        os.makedirs(f"{tmp_dir}/in/{i}")
+        with open(f"{tmp_dir}/in/{i}/{INGREDIENTS}", "wb") as f:
+            f.write(ingredients([f"x{i}", i], [f"y{i}", i]))
+    jobs.run_clean_folder(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", specs=(preset("active_ingredients"),))
+    # The name of a part begins with the number of the task that wrote it.
+    parts = glob.glob(f"{tmp_dir}/out/etkin_maddeler/file=*/part-*")
+    tasks = collections.Counter(os.path.basename(p)[:10] for p in parts)
+    assert len(parts) == n and len(tasks) == 3 and max(tasks.values()) < n / 2
+    assert len(read_lines_as_text(f"{tmp_dir}/out/etkin_maddeler")) == 2 * n
+
+
 def test_folder_becomes_typed_json_lines(spark, tmp_dir):
     def put(name, content):
         os.makedirs(os.path.dirname(f"{tmp_dir}/in/{name}"), exist_ok=True)
