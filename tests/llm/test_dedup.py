@@ -170,3 +170,13 @@ def test_passages_in_any_text_of_a_repeated_id_are_found(spark):
     rows = [(1, f"{passage} {prose(91, 60)}", "en", "a"), (1, "zz " * 200, "en", "a"), (1, f"a {passage}", "en", "a"), (2, f"b {passage}", "en", "a")]
     got = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert got and all({r["doc_id"], r["match_id"]} == {1, 2} for r in got)
+
+
+def test_passages_are_linked_however_many_other_texts_share_their_words(spark):
+    # All texts share 47 words in a row, too few for a passage; two texts each go on with four more words.
+    common, rows = prose(60, 47), []
+    for i in range(60):
+        pair = " ".join(f"pair{i % 30}x{k}" for k in range(4))
+        rows.append((i, f"{prose(2000 + i, 60)} before{i} {common} {pair} after{i} {prose(2100 + i, 60)}", "en", "a"))
+    got = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(sorted((r["doc_id"], r["match_id"]))) for r in got) == [(i, i + 30) for i in range(30)]
