@@ -32,7 +32,7 @@ from pubsheets.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone", "secret")
 EXAMPLES = 4000
 # Characters that the tagger takes at once, to bound its memory; a longer text is taken whole.
-CHARACTERS_AT_ONCE = 1 << 18
+CHARACTERS_AT_ONCE = 5 << 17
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A run of digits that fails from its start fails from within, so only starts are tried.

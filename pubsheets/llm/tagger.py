@@ -2,26 +2,24 @@
 
 Trained from texts with labelled spans. Characters are read one by one; the two
 LSTM directions give each tag a score at each position, and the transition scores of
-a linear-chain CRF decide which tags may follow each other. Trained weights read texts
-through onnxruntime, which takes about half the time.
+a linear-chain CRF decide which tags may follow each other.
 """
 
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections.abc import Sequence
 from functools import cache
 
 import numpy as np
 
-from pubsheets.llm.onnx_lstm import lstm_model, lstm_states
-
 # Characters of a training text.
 WINDOW = 96
 # Long texts are read in windows of this size, which share ``OVERLAP`` characters with the next.
 READ, OVERLAP = 480, 48
-# Windows read at once.
-TOGETHER = 256
+# Windows read at once. With more, the states of the LSTM outgrow the processor's cache.
+TOGETHER = 400
 HIDDEN = 16
 # Size of the vector that stands for a character.
 VECTOR = 16
@@ -172,14 +170,34 @@ class Tagger:
         return losses
 
     def _read(self, x: np.ndarray) -> np.ndarray:
-        """The tag scores of ``_scores`` as (time, tag, text), without what training needs."""
-        n = self.p["hf"].shape[0]
-        # Gates are stored as input, forget, output, cell.
-        order = np.concatenate([np.arange(n) + g * n for g in (0, 2, 1, 3)])
-        into, back = (np.stack([self.p[k + side].T[order] for side in "fb"]) for k in "xh")
-        states = lstm_states(lstm_model(self.p["symbols"], into, back), x).transpose(0, 1, 3, 2)
-        weights = self.p["out"].T
-        return weights[:, :n] @ states[:, 0] + weights[:, n:] @ states[:, 1] + self.p["bias"][:, None]
+        """The tag scores of ``_scores`` as (time, tag, text), without what training needs.
+
+        Both directions move together, and texts lie side by side in memory, so that each
+        operation runs over long rows. As sigmoid(x) = (1 + tanh(x / 2)) / 2, one tanh serves
+        all gates. The hidden states stand doubled, and the weights that read them are halved.
+        """
+        n, symbols, (steps, texts) = self.p["hf"].shape[0], self.p["symbols"], x.shape
+        weights = [np.concatenate((self.p["x" + side], self.p["h" + side] / 2)) for side in "fb"]
+        for w in weights:
+            w[:, : 3 * n] /= 2
+        states = np.empty((steps, 2, n, texts), np.float32)
+        into = np.zeros((2, VECTOR + n, texts), np.float32)
+        gates = np.empty((2, 4 * n, texts), np.float32)
+        i, f, o, g = (gates[:, k * n : (k + 1) * n] for k in range(4))
+        c, h = np.zeros((2, n, texts), np.float32), into[:, VECTOR:]
+        for t in range(steps):
+            into[0, :VECTOR], into[1, :VECTOR] = symbols[x[t]].T, symbols[x[-1 - t]].T
+            for side, w in enumerate(weights):
+                np.dot(w.T, into[side], out=gates[side])
+            np.tanh(gates, out=gates)
+            gates[:, : 3 * n] += 1
+            c *= f
+            i *= g
+            c += i
+            c /= 2
+            np.multiply(o, np.tanh(c, out=g), out=h)
+            states[t, 0], states[-1 - t, 1] = h
+        return (self.p["out"].T / 2) @ states.reshape(steps, 2 * n, texts) + self.p["bias"][:, None]
 
     def _open(self, scores: np.ndarray) -> np.ndarray:
         """Where (time, text) a span may lie; everywhere else the best path is outside.
@@ -217,12 +235,15 @@ class Tagger:
             best = np.ascontiguousarray(scores[at, :, own].transpose(0, 2, 1))
             for before, now in zip(best, best[1:]):
                 now += (before[:, None] + move[:, :, None]).max(axis=0)
-            tag = np.zeros(len(some), np.int64)
+            # From the column after the last tag on, nothing is added for the tag that follows.
+            none, path = len(move), np.zeros((len(best) + 1, len(some)), np.int8)
+            into = np.concatenate((move, np.zeros((none, 1), move.dtype)), axis=1)
+            tag = np.full(len(some), none)
             for t in range(len(best) - 1, -1, -1):
-                follow = best[t] + np.where(t < end, move[:, tag], 0)
-                tag = np.where(t <= end, follow.argmax(axis=0), 0)
-                inside = np.flatnonzero(tag)
-                tags[lo[inside] + t, own[inside]] = tag[inside]
+                tag = np.where(t <= end, (best[t] + into.take(tag, axis=1)).argmax(axis=0), none)
+                path[t] = tag
+            t, inside = np.nonzero((path > 0) & (path < none))
+            tags[lo[inside] + t, own[inside]] = path[t, inside]
         return tags
 
     def find(self, texts: Sequence[str]) -> list[list[tuple[str, int, int]]]:
@@ -236,13 +257,15 @@ class Tagger:
         size = lambda w: min(READ, len(texts[w[0]]) - w[1])
         windows.sort(key=size)
         found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+        encoded = codes("".join(texts))
+        first = [0, *itertools.accumulate(map(len, texts))]
         for at in range(0, len(windows), TOGETHER):
             some = windows[at : at + TOGETHER]
-            x = np.full((max(1, size(some[-1])), len(some)), PAD, np.uint8)
-            for w, (k, lo) in enumerate(some):
-                part = codes(texts[k][lo : lo + READ])
-                x[: len(part), w] = part
-            tags = self.decode(x)
+            x = np.full((len(some), max(1, size(some[-1]))), PAD, np.uint8)
+            for own, (k, lo) in zip(x, some):
+                part = encoded[first[k] + lo : min(first[k] + lo + READ, first[k + 1])]
+                own[: len(part)] = part
+            tags = self.decode(np.ascontiguousarray(x.T))
             for w in np.flatnonzero(tags.any(axis=0)):
                 k, lo = some[w]
                 own, start = tags[:, w].tolist() + [0], None

@@ -164,6 +164,15 @@ def test_decoding_equals_a_plain_search():
         assert abs(value(tags) - max(map(value, itertools.product(range(5), repeat=5)))) < 1e-4
 
 
+def test_reading_gives_the_scores_that_training_sees():
+    r = np.random.default_rng(4)
+    tagger = Tagger(("a", "b"), hidden=6, seed=3)
+    tagger.p["bias"] = r.normal(size=5).astype(np.float32)
+    for shape in ((1, 1), (37, 3), (480, 21)):
+        x = r.integers(0, 100, shape).astype(np.uint8)
+        assert np.allclose(tagger._read(x).transpose(0, 2, 1), tagger._scores(x)[1], atol=1e-4), shape
+
+
 def test_copies_follow_a_poisson_distribution(spark):
     for rate in (0.3, 4.0, 90.0, 20_000.0, 2_000_000.0):
         row = spark.range(1).select(mixing.poisson_steps(F.lit(rate)).alias("s")).first()["s"]
